@@ -40,9 +40,9 @@ def collapsed(col: str) -> Column:
     One distinct value (NULL included) gives that value; several give a JSON
     array sorted by code point with NULL first, such as ``[null,"a","b"]``.
     """
-    c = F.col(f"`{col}`").cast("string")
-    values = F.array_sort(F.collect_set(c))
-    has_null = F.max(c.isNull().cast("int")) == 1
-    n = F.size(values) + has_null.cast("int")
-    listed = F.when(has_null, F.concat(F.array(F.lit(None).cast("string")), values)).otherwise(values)
-    return F.when(n <= 1, F.try_element_at(values, F.lit(1))).otherwise(F.to_json(listed))
+    c = "CAST(`" + col.replace("`", "``") + "` AS STRING)"
+    values = f"array_sort(collect_set({c}))"
+    has_null = f"max(CAST({c} IS NULL AS INT))"
+    listed = f"CASE WHEN {has_null} = 1 THEN concat(array(CAST(NULL AS STRING)), {values}) ELSE {values} END"
+    return F.expr(f"CASE WHEN size({values}) + {has_null} <= 1 THEN try_element_at({values}, 1) "
+                  f"ELSE to_json({listed}) END")

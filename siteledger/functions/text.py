@@ -20,14 +20,40 @@ _SECOND = "yyyy-MM-dd HH:mm:ss"
 _MICRO = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def as_text_sql(ref: str, dtype: T.DataType) -> str:
+    """SQL text of :func:`as_text` for the SQL expression ``ref``."""
+    if isinstance(dtype, T.StringType):
+        return ref
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE WHEN {ref} THEN '1' WHEN NOT {ref} THEN '0' END"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        micro = f"date_format({ref}, '{_MICRO}')"
+        return f"CASE WHEN endswith({micro}, '.000000') THEN date_format({ref}, '{_SECOND}') ELSE {micro} END"
+    if isinstance(dtype, T.DateType):
+        return f"date_format({ref}, 'yyyy-MM-dd')"
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({ref})"
+    if isinstance(dtype, T.BinaryType):
+        return f"hex({ref})"
+    return f"CAST({ref} AS STRING)"
+
+
 def as_text(col: Column | str, dtype: T.DataType) -> Column:
     """Text of a value of type ``dtype``; NULL stays NULL.
 
     Integers and decimals print in plain decimal, booleans as 1/0 and
     timestamps as ``yyyy-MM-dd HH:mm:ss`` with six fraction digits only when
-    the fraction is not zero. Strings are returned unchanged.
+    the fraction is not zero. Strings are returned unchanged. ``col`` is a
+    column name or a Column.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        return F.expr(as_text_sql(quote(col), dtype))
+    c = col
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, T.BooleanType):
@@ -48,9 +74,9 @@ def as_text(col: Column | str, dtype: T.DataType) -> Column:
 def stringify(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Every column as text (names and order kept), except those in ``keep``."""
     keep = set(keep)
-    return df.select(*[
-        F.col(f"`{f.name}`") if f.name in keep
-        else as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
+    return df.selectExpr(*[
+        quote(f.name) if f.name in keep
+        else f"{as_text_sql(quote(f.name), f.dataType)} AS {quote(f.name)}"
         for f in df.schema.fields
     ])
 

@@ -23,9 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.text import as_text
+from siteledger.functions.text import as_text_sql, quote
 from siteledger.operators.joins import (
-    bounded_broadcast,
     collated_mapping,
     hot_key_rows,
     hot_keys,
@@ -183,16 +182,19 @@ ATTRIBUTE_NAME = "name"
 def prefixed(df: DataFrame, alias: str, columns: Iterable[str]) -> DataFrame:
     """Select ``columns`` of ``df`` renamed ``<alias>__<column>``."""
     cols = [c for c in df.columns if c in set(columns)]
-    return df.select(*[F.col(f"`{c}`").alias(f"{alias}__{c}") for c in cols])
+    return df.selectExpr(*[f"{quote(c)} AS {quote(alias + '__' + c)}" for c in cols])
 
 
-def _text_select(df: DataFrame, spec: LedgerSpec, lead: Sequence = ()) -> DataFrame:
+def text_columns(df: DataFrame, pairs: Sequence[tuple[str, str]], lead: Sequence[str] = ()) -> DataFrame:
+    """One select: ``lead`` columns as they are, then each (source, name)
+    pair as text. Built as one SQL expression list to keep planning cheap."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = list(lead)
-    for c in spec.columns:
-        src = f"{c.alias}__{c.source}"
-        cols.append(as_text(F.col(src), types[src]).alias(c.name))
-    return df.select(*cols)
+    return df.selectExpr(*lead, *[f"{as_text_sql(quote(src), types[src])} AS {quote(name)}"
+                                  for src, name in pairs])
+
+
+def _text_select(df: DataFrame, spec: LedgerSpec, lead: Sequence[str] = ()) -> DataFrame:
+    return text_columns(df, [(f"{c.alias}__{c.source}", c.name) for c in spec.columns], lead)
 
 
 def _row_hash(df: DataFrame, name: str) -> DataFrame:
@@ -213,8 +215,9 @@ def attribute_lookup(rules: DataFrame, attributes: DataFrame, name_col: str = "b
     zp = prefixed(attributes, alias, attributes.columns)
     mapping = collated_mapping(rules.select(name_col), zp, [(name_col, f"{alias}__{ATTRIBUTE_NAME}")])
     mapping = mapping.withColumnRenamed(name_col, f"{alias}__key")
-    return plain_left_join(rules, bounded_broadcast(mapping), [(name_col, f"{alias}__key")]) \
-        .drop(f"{alias}__key")
+    # The mapping has one row per distinct matching name: adaptive execution
+    # broadcasts it when its measured size is under the broadcast threshold.
+    return plain_left_join(rules, mapping, [(name_col, f"{alias}__key")]).drop(f"{alias}__key")
 
 
 def workshop_lookup(equipment: DataFrame, workshops: DataFrame, site_col: str = "f__base_name",
@@ -228,7 +231,7 @@ def workshop_lookup(equipment: DataFrame, workshops: DataFrame, site_col: str =
                                 (workshop_col, f"{alias}__{WORKSHOP_NAME}")])
     mapping = (mapping.withColumnRenamed(site_col, f"{alias}__k0")
                .withColumnRenamed(workshop_col, f"{alias}__k1"))
-    return plain_left_join(equipment, bounded_broadcast(mapping),
+    return plain_left_join(equipment, mapping,
                            [(site_col, f"{alias}__k0"), (workshop_col, f"{alias}__k1")]) \
         .drop(f"{alias}__k0", f"{alias}__k1")
 
@@ -237,12 +240,13 @@ def service_lookup(rules: DataFrame, services: DataFrame, interfaces: DataFrame,
                    e_cols: Iterable[str], d_cols: Iterable[str]) -> DataFrame:
     """Rules with one row per service (disabled kept) and its interface.
 
-    Services are joined to their interfaces first; interfaces are a small
-    per-site list, broadcast after a size check.
+    Services are joined to their interfaces first. Interfaces are a short
+    per-site list, so adaptive execution turns that join into a broadcast
+    once it has measured the interface side.
     """
     ep = prefixed(services, "e", set(e_cols) | {"site_id", "agg_relation_id", "interface_id"})
     dp = prefixed(interfaces, "d", set(d_cols) | {"site_id", "id"})
-    ed = plain_left_join(ep, bounded_broadcast(dp),
+    ed = plain_left_join(ep, dp,
                          [("e__site_id", "d__site_id"), ("e__interface_id", "d__id")])
     return plain_left_join(rules, ed, [("b__site_id", "e__site_id"), ("b__id", "e__agg_relation_id")])
 
@@ -294,7 +298,7 @@ def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules:
                               [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
                               hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
                               row_hash="c___rh")
-    return _text_select(ledger, spec, [F.col("c__site_id").alias("site_id")])
+    return _text_select(ledger, spec, ["c__site_id AS site_id"])
 
 
 def link_rule_point(links: DataFrame, rules: DataFrame, points: DataFrame,
@@ -311,7 +315,7 @@ def link_rule_point(links: DataFrame, rules: DataFrame, points: DataFrame,
                            row_hash="c___rh")
     out = spread_left_join(out, a, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
                            hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
-    return _text_select(out, spec, [F.col("c__site_id").alias("site_id")])
+    return _text_select(out, spec, ["c__site_id AS site_id"])
 
 
 # Point columns shared by both point ledgers, and the equipment columns.
@@ -337,17 +341,10 @@ def point_ledger(points: DataFrame, equipment: DataFrame, sources: DataFrame,
                          hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh")
     p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
                          hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh")
-    types = {f.name: f.dataType for f in p.schema.fields}
-
-    def t(src: str, name: str):
-        return as_text(F.col(src), types[src]).alias(name)
-
-    return p.select(
-        F.col("a__site_id").alias("site_id"), t("a__id", "point_id"),
-        *[t(f"a__{c}", c) for c in POINT_COLUMNS],
-        t("f__id", "device_id"),
-        *[t(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
-        t("g__id", "source_id"), t("g__device_name", "source_device_name"))
+    return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
+                            ("f__id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
+                            ("g__id", "source_id"), ("g__device_name", "source_device_name")],
+                        ["a__site_id AS site_id"])
 
 
 def point_ledger_export(points: DataFrame, equipment: DataFrame, sources: DataFrame,
@@ -365,17 +362,10 @@ def point_ledger_export(points: DataFrame, equipment: DataFrame, sources: DataFr
     p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
                          hot=hot_keys(points, ["site_id", "device_id"], threshold, null_safe=True),
                          row_hash="a___rh", null_safe=True)
-    types = {f.name: f.dataType for f in p.schema.fields}
-
-    def t(src: str, name: str):
-        return as_text(F.col(src), types[src]).alias(name)
-
-    return p.select(
-        F.col("a__site_id").alias("site_id"), t("a__id", "point_id"),
-        *[t(f"a__{c}", c) for c in POINT_COLUMNS],
-        t("a__device_id", "device_id"),
-        *[t(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
-        t("g__device_name", "source_device_name"))
+    return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
+                            ("a__device_id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
+                            ("g__device_name", "source_device_name")],
+                        ["a__site_id AS site_id"])
 
 
 # The consolidated equipment ledger's columns, in order.
