@@ -275,15 +275,12 @@ def rule_side(rules: DataFrame, attributes: DataFrame, services: DataFrame, inte
     return service_lookup(b, services, interfaces, spec.needed("e"), spec.needed("d"))
 
 
-def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
-                attributes: DataFrame, equipment: DataFrame, workshops: DataFrame,
-                services: DataFrame, interfaces: DataFrame, spec: LedgerSpec = CALC_LEDGER_SPEC,
-                threshold: int | None = None) -> DataFrame:
-    """The calculation ledger of every site: ``site_id`` and the spec's text columns.
-
-    One row per link and combination of matches; links whose point or rule is
-    missing keep NULLs; points and rules without a link are absent.
-    """
+def calc_ledger_joined(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
+                       attributes: DataFrame, equipment: DataFrame, workshops: DataFrame,
+                       services: DataFrame, interfaces: DataFrame, spec: LedgerSpec = CALC_LEDGER_SPEC,
+                       threshold: int | None = None) -> DataFrame:
+    """The calculation ledger's joined rows before projection (columns named
+    ``<alias>__<column>``), for the ledger itself and for match statistics."""
     spec.validate({"a": points, "b": rules, "c": links, "d": interfaces, "e": services,
                    "f": equipment, "g": sources, "y": workshops, "z": attributes})
     check_workshop_dictionary(workshops)
@@ -294,11 +291,48 @@ def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules:
     rules_full = rule_side(rules, attributes, services, interfaces, spec)
     ledger = spread_left_join(c, points_full, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
                               hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
-    ledger = spread_left_join(ledger, rules_full,
-                              [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
-                              hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
-                              row_hash="c___rh")
-    return _text_select(ledger, spec, ["c__site_id AS site_id"])
+    return spread_left_join(ledger, rules_full,
+                            [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
+                            hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
+                            row_hash="c___rh")
+
+
+def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
+                attributes: DataFrame, equipment: DataFrame, workshops: DataFrame,
+                services: DataFrame, interfaces: DataFrame, spec: LedgerSpec = CALC_LEDGER_SPEC,
+                threshold: int | None = None) -> DataFrame:
+    """The calculation ledger of every site: ``site_id`` and the spec's text columns.
+
+    One row per link and combination of matches; links whose point or rule is
+    missing keep NULLs; points and rules without a link are absent.
+    """
+    joined = calc_ledger_joined(links, points, sources, rules, attributes, equipment, workshops,
+                                services, interfaces, spec, threshold)
+    return _text_select(joined, spec, ["c__site_id AS site_id"])
+
+
+# Which joined column is non-NULL exactly when each lookup matched (ids are
+# never NULL in the looked-up tables; the workshop code is always filled).
+LOOKUP_MATCHED = (
+    ("with_point", "a__id"),
+    ("with_source", "g__id"),
+    ("with_rule", "b__id"),
+    ("with_attribute", "z__id"),
+    ("with_equipment", "f__id"),
+    ("with_workshop_code", "y__workshop_code"),
+    ("with_service", "e__agg_relation_id"),
+    ("with_interface", "d__id"),
+)
+
+
+def join_match_rates(sites: DataFrame, joined: DataFrame) -> DataFrame:
+    """Per site: ledger rows and how many found each of the eight lookups."""
+    counts = joined.groupBy(F.col("c__site_id").alias("site_id")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.col(src)).alias(name) for name, src in LOOKUP_MATCHED])
+    names = ["rows"] + [n for n, _ in LOOKUP_MATCHED]
+    return (sites.select("site_id").distinct().join(counts, "site_id", "left")
+            .select("site_id", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names]))
 
 
 def link_rule_point(links: DataFrame, rules: DataFrame, points: DataFrame,
