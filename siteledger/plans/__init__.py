@@ -1,0 +1,17 @@
+"""End-to-end jobs over a data folder, and the reference SQL that states
+what several of them return (``<name>.sql`` beside the job modules, written
+for DuckDB over the same tables)."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL text for query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    """Names of all queries that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

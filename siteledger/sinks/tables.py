@@ -23,12 +23,16 @@ SITE = "site_id"
 
 
 def _observed_write(df: DataFrame, write) -> dict:
-    """Run ``write(df)`` while counting rows and collecting the sites seen."""
+    """Run ``write(df)`` while counting rows and collecting the sites seen
+    (a set of at most one entry per site)."""
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.collect_set(F.col(SITE)).alias("sites"))
-    write(observed)
-    return obs.get
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if SITE in df.columns:
+        metrics.append(F.collect_set(F.col(SITE)).alias("sites"))
+    write(df.observe(obs, *metrics))
+    stats = dict(obs.get)
+    stats.setdefault("sites", [])
+    return stats
 
 
 def replace_sites(df: DataFrame, root: str, site_ids: Iterable[int] | None = None) -> dict:
@@ -123,16 +127,20 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
     """Write ``df`` as a new immutable snapshot and append its manifest row.
 
     The snapshot id is the publish time as 14 digits. Publishing under an
-    existing id fails (the folder must not exist). Rows are stored by site;
-    the manifest row (id, time, sorted sites with rows, row count) is
-    appended only after the data is complete.
+    existing id fails (the folder must not exist). Rows are stored by site
+    when ``df`` has a site column; the manifest row (id, time, sorted sites
+    with rows, row count) is appended only after the data is complete, so a
+    failed publish leaves no visible snapshot and earlier ones untouched.
     """
     spark = df.sparkSession
     ts = (published_at or next_snapshot_time(spark, store)).replace(microsecond=0)
     sid = ts.strftime("%Y%m%d%H%M%S")
 
     def write(frame: DataFrame) -> None:
-        frame.write.mode("errorifexists").partitionBy(SITE).parquet(snapshot_path(store, sid))
+        writer = frame.write.mode("errorifexists")
+        if SITE in frame.columns:
+            writer = writer.partitionBy(SITE)
+        writer.parquet(snapshot_path(store, sid))
 
     stats = _observed_write(df, write)
     row = (sid, ts, sorted(int(s) for s in (stats["sites"] or [])), int(stats["rows"]))
@@ -142,14 +150,25 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
 
 
 def read_snapshot(spark: SparkSession, store: str, snapshot_id: str,
-                  site_id: int | None = None) -> DataFrame:
+                  site_id: int | None = None, schema: T.StructType | None = None) -> DataFrame:
     """One published snapshot, whole or for one site, exactly as stored."""
-    df = read_site_table(spark, snapshot_path(store, snapshot_id))
+    path = snapshot_path(store, snapshot_id)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    if SITE not in df.columns:
+        return df
+    df = df.select(SITE, *[c for c in df.columns if c != SITE])
     if site_id is not None:
         df = df.where(F.col(SITE) == site_id)
     return df
 
 
+def latest_snapshot_id(spark: SparkSession, store: str) -> str | None:
+    """The id of the newest complete snapshot of a store."""
+    row = read_manifest(spark, store).orderBy(F.desc("snapshot_ts")).select("snapshot_id").first()
+    return row[0] if row else None
+
+
 # ------------------------------------------------------------------ exports
 
 # A spreadsheet holds 1,048,576 rows; one is the header.
