@@ -178,7 +178,6 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
