@@ -28,6 +28,7 @@ from siteledger.operators.joins import (
     collated_mapping,
     hot_key_rows,
     hot_keys,
+    may_have_hot_keys,
     plain_left_join,
     spread_left_join,
 )
@@ -260,10 +261,13 @@ def point_side(points: DataFrame, sources: DataFrame, equipment: DataFrame, work
     f = prefixed(equipment, "f", spec.needed("f") | {"id", "site_id", "base_name", "workshop"})
     if workshops is not None:
         f = workshop_lookup(f, workshops)
+    salted = may_have_hot_keys(points, threshold)
     p = spread_left_join(a, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
-                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh")
+                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh",
+                         salted=salted)
     p = spread_left_join(p, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
-                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh")
+                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh",
+                         salted=salted)
     return p.drop("a___rh")
 
 
@@ -289,12 +293,14 @@ def calc_ledger_joined(links: DataFrame, points: DataFrame, sources: DataFrame,
     c = _row_hash(c, "c___rh")
     points_full = point_side(points, sources, equipment, workshops, spec, threshold)
     rules_full = rule_side(rules, attributes, services, interfaces, spec)
+    salted = may_have_hot_keys(links, threshold)
     ledger = spread_left_join(c, points_full, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
-                              hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
+                              hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh",
+                              salted=salted)
     return spread_left_join(ledger, rules_full,
                             [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
                             hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
-                            row_hash="c___rh")
+                            row_hash="c___rh", salted=salted).drop("c___rh")
 
 
 def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
@@ -344,11 +350,13 @@ def link_rule_point(links: DataFrame, rules: DataFrame, points: DataFrame,
                   "c___rh")
     b = prefixed(rules, "b", spec.needed("b") | {"id", "site_id"})
     a = prefixed(points, "a", spec.needed("a") | {"id", "site_id"})
+    salted = may_have_hot_keys(links, threshold)
     out = spread_left_join(c, b, [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
                            hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
-                           row_hash="c___rh")
+                           row_hash="c___rh", salted=salted)
     out = spread_left_join(out, a, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
-                           hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
+                           hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh",
+                           salted=salted)
     return _text_select(out, spec, ["c__site_id AS site_id"])
 
 
@@ -371,10 +379,13 @@ def point_ledger(points: DataFrame, equipment: DataFrame, sources: DataFrame,
     a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
     f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
     g = prefixed(sources, "g", {"id", "site_id", "device_name"})
+    salted = may_have_hot_keys(points, threshold)
     p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
-                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh")
+                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh",
+                         salted=salted)
     p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
-                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh")
+                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh",
+                         salted=salted)
     return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
                             ("f__id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
                             ("g__id", "source_id"), ("g__device_name", "source_device_name")],
@@ -390,12 +401,13 @@ def point_ledger_export(points: DataFrame, equipment: DataFrame, sources: DataFr
     a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
     f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
     g = prefixed(sources, "g", {"id", "site_id", "device_name"})
+    salted = may_have_hot_keys(points, threshold)
     p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
                          hot=hot_keys(points, ["site_id", "equipment_id"], threshold, null_safe=True),
-                         row_hash="a___rh", null_safe=True)
+                         row_hash="a___rh", null_safe=True, salted=salted)
     p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
                          hot=hot_keys(points, ["site_id", "device_id"], threshold, null_safe=True),
-                         row_hash="a___rh", null_safe=True)
+                         row_hash="a___rh", null_safe=True, salted=salted)
     return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
                             ("a__device_id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
                             ("g__device_name", "source_device_name")],

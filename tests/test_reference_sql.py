@@ -27,3 +27,13 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
 @pytest.mark.parametrize("name", ["calc_ledger", "point_ledger", "daily_changelog", "join_match_rates"])
 def test_matches_reference_sql_on_tiny(spark, tiny_dir, duck_tiny, name):
     assert_same_bag(JOBS[name](spark, tiny_dir), duck_tiny, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["calc_ledger", "point_ledger", "lookup_by_id", "project_spec"])
+def test_salted_plans_match_reference_sql(spark, odd_dir, duck_odd, name):
+    """With a tiny hot-key threshold every join takes the salted path."""
+    spark.conf.set("siteledger.hotKeyRows", "40")
+    try:
+        assert_same_bag(JOBS[name](spark, odd_dir), duck_odd, reference_sql(name))
+    finally:
+        spark.conf.unset("siteledger.hotKeyRows")
