@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from siteledger.plans import audit, changelog, ledgers, lookups, reference_sql, reference_sql_names
+from siteledger.plans import audit, changelog, ledgers, lookups, refresh, reference_sql, reference_sql_names
 from tests.oracle import assert_same_bag
 
 JOBS = {}
-for module in (audit, changelog, ledgers, lookups):
+for module in (audit, changelog, ledgers, lookups, refresh):
     for name in reference_sql_names():
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:
