@@ -69,15 +69,25 @@ def _pairs_frame(spark, pairs) -> DataFrame:
 
 def _grouped(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per (snapshot, key): its row count, collapsed column values and
-    the greatest (update_time, updater) pair."""
-    attr = [c for c in ATTRIBUTION if c in rows.columns]
+    the greatest (update_time, updater) pair.
+
+    Most keys occur once per snapshot and pass through as they are; only the
+    rows of repeated keys are grouped. Keys are first counted (a small
+    aggregation that combines map-side), and the repeated ones, usually few,
+    select the rows to group, so unique rows are never shuffled for grouping.
+    """
+    on = [NAME, *keys]
+    has_attr = all(c in rows.columns for c in ATTRIBUTION)
+    attr_struct = ("struct(CAST(update_time AS STRING) AS t, CAST(updater AS STRING) AS u)" if has_attr
+                   else "CAST(NULL AS struct<t:string,u:string>)")
+    repeated = rows.groupBy(*on).count().where(F.col("count") > 1).drop("count")
+    single = rows.join(repeated, on, "left_anti").selectExpr(
+        *[quote(c) for c in on], "CAST(1 AS BIGINT) AS _rows",
+        *[f"CAST({quote(c)} AS STRING) AS {quote(c)}" for c in columns], f"{attr_struct} AS _attr")
     aggs = [F.count(F.lit(1)).alias("_rows")] + [collapsed(c).alias(c) for c in columns]
-    if len(attr) == 2:
-        aggs.append(F.max(F.struct(F.col("update_time").cast("string").alias("t"),
-                                   F.col("updater").cast("string").alias("u"))).alias("_attr"))
-    else:
-        aggs.append(F.lit(None).cast("struct<t:string,u:string>").alias("_attr"))
-    return rows.groupBy(NAME, *keys).agg(*aggs)
+    aggs.append(F.max(F.expr(attr_struct)).alias("_attr"))
+    multi = rows.join(repeated, on, "left_semi").groupBy(*on).agg(*aggs)
+    return single.unionByName(multi)
 
 
 def compare(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,

@@ -1,17 +1,30 @@
 """End-to-end jobs over a data folder, and the reference SQL that states
-what several of them return (``<name>.sql`` beside the job modules, written
-for DuckDB over the same tables)."""
+what several of them return (``<name>.sql`` beside the job modules of this
+package and of ``siteledger.streaming``, written for DuckDB over the same
+tables)."""
 
 from __future__ import annotations
 
 from importlib import resources
 
+_SQL_PACKAGES = ("siteledger.plans", "siteledger.streaming")
+
+
+def _sql_files():
+    for package in _SQL_PACKAGES:
+        for path in resources.files(package).iterdir():
+            if path.name.endswith(".sql"):
+                yield path.name[:-4], path
+
 
 def reference_sql(name: str) -> str:
     """The reference SQL text for query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for found, path in _sql_files():
+        if found == name:
+            return path.read_text(encoding="utf-8")
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that have reference SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(name for name, _ in _sql_files())

@@ -148,38 +148,65 @@ def normalize_cells(spark: SparkSession, data_dir: str, snapshot: str | None = N
 
 # ------------------------------------------------------------------ daily job
 
+def section_frame(cl: D.Changelog) -> DataFrame:
+    """All three sections in one table: section, key, field, old_value,
+    new_value, updater, update_time, and ``record`` (the whole added or
+    removed row; NULL for changed cells)."""
+    keys = list(cl.keys)
+    skip = set(keys) | {"new_snapshot", "old_snapshot"}
+    record_cols = [c for c in cl.added.columns if c not in skip]
+    record = F.struct(*[F.col(f"`{c}`") for c in record_cols])
+    none = F.lit(None).cast("string")
+
+    def whole(df: DataFrame, section: str) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), *keys, none.alias("field"), none.alias("old_value"),
+                         none.alias("new_value"), none.alias("updater"), none.alias("update_time"),
+                         record.alias("record"))
+
+    added, removed = whole(cl.added, "added"), whole(cl.removed, "removed")
+    changed = cl.changed.select(F.lit("changed").alias("section"), *keys, "field", "old_value", "new_value",
+                                "updater", "update_time",
+                                F.lit(None).cast(added.schema["record"].dataType).alias("record"))
+    return added.unionByName(removed).unionByName(changed)
+
+
 def write_sections(cl: D.Changelog, root: str, new_snapshot: str) -> DataFrame:
     """Write the three sections and a summary under the new snapshot's name.
 
-    Rewriting for the same snapshot replaces the earlier output. Sections
-    keep their schema when empty; the summary carries a notice for them.
-    Returns the summary (section, rows, notice).
+    The sections are written by one job (``section=added|removed|changed``),
+    so the comparison runs once; rewriting for the same snapshot replaces the
+    earlier output. An empty section still gets a folder with its schema, and
+    the summary carries a notice for it. Returns the summary (section, rows,
+    notice).
     """
+    from pyspark.sql import Observation
+
     spark = cl.added.sparkSession
-    keys = list(cl.keys)
     base = f"{root}/{new_snapshot}"
-    frames = {
-        "added": cl.added.select(*keys, *[c for c in cl.added.columns if c not in keys]),
-        "removed": cl.removed.select(*keys, *[c for c in cl.removed.columns if c not in keys]),
-        "changed": cl.changed,
-    }
-    counts = []
-    for section in SECTIONS:
-        from pyspark.sql import Observation
-
-        obs = Observation()
-        frames[section].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .parquet(f"{base}/{section}")
-        counts.append((section, int(obs.get["rows"])))
+    frame = section_frame(cl)
+    obs = Observation()
+    observed = frame.observe(obs, *[F.count_if(F.col("section") == s).alias(s) for s in SECTIONS])
+    observed.write.mode("overwrite").partitionBy("section").parquet(f"{base}/sections")
+    counts = [(s, int(obs.get[s])) for s in SECTIONS]
+    empty = spark.createDataFrame([], frame.drop("section").schema)
+    for section, rows in counts:
+        if rows == 0:
+            empty.write.mode("overwrite").parquet(f"{base}/sections/section={section}")
     summary = spark.createDataFrame(counts, "section string, rows bigint").select(
         "section", "rows", F.when(F.col("rows") == 0, F.lit("no changes")).alias("notice"))
     summary.coalesce(1).write.mode("overwrite").parquet(f"{base}/summary")
     return spark.read.parquet(f"{base}/summary")
 
 
+def read_sections(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The written sections of one changelog as one table."""
+    df = spark.read.schema(schema).parquet(f"{folder}/sections")
+    return df
+
+
 def run_daily_changelog(spark: SparkSession, data_dir: str, out_root: str | None = None):
     """Choose the pair, compare, warn on repeated new keys and write the
-    sections. Returns (pair, changelog, summary, output folder)."""
+    sections. Returns (pair, changelog, summary, output folder, table schema)."""
     rows = _snapshots(spark, data_dir)
     pair = daily_pair(rows)
     new_rows = rows.where(F.col("snapshot_name") == pair[0])
@@ -190,32 +217,19 @@ def run_daily_changelog(spark: SparkSession, data_dir: str, out_root: str | None
     cl = D.compare(rows, [pair])
     out_root = out_root or f"{new_run_dir(spark, 'changelog')}/changelog"
     summary = write_sections(cl, out_root, pair[0])
-    return pair, cl, summary, f"{out_root}/{pair[0]}"
+    return pair, cl, summary, f"{out_root}/{pair[0]}", section_frame(cl).schema
 
 
 def daily_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily changelog (added, removed and changed rows) as written."""
-    pair, cl, _, folder = run_daily_changelog(spark, data_dir)
-    keys = list(cl.keys)
-    none = F.lit(None).cast("string")
-    added = spark.read.parquet(f"{folder}/added")
-    removed = spark.read.parquet(f"{folder}/removed")
-    changed = spark.read.parquet(f"{folder}/changed")
-
-    def plain(df: DataFrame, section: str) -> DataFrame:
-        return df.select(F.lit(section).alias("section"), *keys, none.alias("field"),
-                         none.alias("old_value"), none.alias("new_value"), none.alias("updater"),
-                         none.alias("update_time"))
-
-    return plain(added, "added").unionByName(plain(removed, "removed")).unionByName(
-        changed.select(F.lit("changed").alias("section"), *keys, "field", "old_value",
-                       "new_value", "updater", "update_time"))
+    _, cl, _, folder, schema = run_daily_changelog(spark, data_dir)
+    written = read_sections(spark, folder, schema)
+    return written.select("section", *cl.keys, "field", "old_value", "new_value", "updater", "update_time")
 
 
 def write_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily changelog's sections and return the summary."""
-    _, _, summary, _ = run_daily_changelog(spark, data_dir)
-    return summary
+    return run_daily_changelog(spark, data_dir)[2]
 
 
 def change_activity_by_updater(spark: SparkSession, data_dir: str) -> DataFrame:
