@@ -105,10 +105,16 @@ def compare(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
     if columns is None:
         columns = compared_columns(rows.columns, rows.columns, keys)
     columns = tuple(columns)
+    if not isinstance(pairs, DataFrame):
+        # Literal names reach the scan: a snapshot store partitioned by name
+        # reads only the snapshots being compared.
+        names = sorted({n for pair in pairs for n in pair})
+        rows = rows.where(F.col(NAME).isin(names))
     rows = fill_keys(rows, keys, sentinel)
     p = F.broadcast(_pairs_frame(rows.sparkSession, pairs))
-    wanted = p.select(F.explode(F.array(*PAIR)).alias(NAME)).distinct()
-    rows = rows.join(F.broadcast(wanted), NAME, "left_semi")
+    if isinstance(pairs, DataFrame):
+        wanted = p.select(F.explode(F.array(*PAIR)).alias(NAME)).distinct()
+        rows = rows.join(F.broadcast(wanted), NAME, "left_semi")
     g = _grouped(rows, keys, columns)
 
     new_g = g.join(p, g[NAME] == p["new_snapshot"]).drop(NAME)
@@ -142,6 +148,8 @@ def change_counts(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
     rows = snapshots
     if columns is None:
         columns = compared_columns(rows.columns, rows.columns, keys)
+    if not isinstance(pairs, DataFrame):
+        rows = rows.where(F.col(NAME).isin(sorted({n for pair in pairs for n in pair})))
     rows = fill_keys(rows, keys, sentinel)
     p = F.broadcast(_pairs_frame(rows.sparkSession, pairs))
     g = _grouped(rows, keys, columns)

@@ -33,11 +33,19 @@ def record_versions(snapshots: DataFrame, keys: Sequence[str] = LEDGER_KEY,
     seq = (S.valid(S.catalog(snapshots))
            .withColumn("idx", F.row_number().over(order))
            .withColumn("next_time", F.lead("snapshot_time").over(order)))
+    kcols = [f"k_{k}" for k in keys]
     filled = snapshots.select(
         NAME, *[F.coalesce(F.col(k).cast("string"), F.lit(sentinel)).alias(f"k_{k}") for k in keys],
         F.struct(*[F.col(f"`{c}`") for c in content_cols]).alias("_row"))
-    per_snap = (filled.groupBy(NAME, *[f"k_{k}" for k in keys])
-                .agg(F.array_sort(F.collect_set("_row")).alias("content"))
+    # Most keys occur once per snapshot: their content is their one row. Only
+    # the rows of repeated keys are grouped into sorted sets.
+    repeated = filled.groupBy(NAME, *kcols).count().where(F.col("count") > 1).drop("count")
+    single = (filled.join(repeated, [NAME, *kcols], "left_anti")
+              .select(NAME, *kcols, F.array("_row").alias("content")))
+    multi = (filled.join(repeated, [NAME, *kcols], "left_semi").groupBy(NAME, *kcols)
+             .agg(F.array_sort(F.collect_set("_row")).alias("content")))
+    # One row per snapshot: small metadata, broadcast.
+    per_snap = (single.unionByName(multi)
                 .join(F.broadcast(seq.select(NAME, "idx", "snapshot_time", "next_time")), NAME))
     by_key = Window.partitionBy(*[f"k_{k}" for k in keys]).orderBy("idx")
     marked = (per_snap

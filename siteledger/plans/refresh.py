@@ -26,7 +26,6 @@ from siteledger.session import new_run_dir
 from siteledger.sinks.tables import (
     export_csv_by_site,
     publish_snapshot as publish,
-    read_csv_export,
     read_manifest,
     read_site_table,
     read_snapshot,

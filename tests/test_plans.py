@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 
 from siteledger.plans import changelog, ledgers
 from siteledger.plans.refresh import scan_site_tables
