@@ -140,6 +140,33 @@ def compare(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
     return Changelog(added, removed, changed, keys, columns)
 
 
+def compare_frames(old: DataFrame, new: DataFrame, keys: Sequence[str] = LEDGER_KEY,
+                   sentinel: str = UNKNOWN, old_name: str = "old", new_name: str = "new") -> Changelog:
+    """Compare two snapshots stored separately, whose schemas may differ.
+
+    Only the columns both have are compared (in the new side's order); a
+    column added or dropped between them is not a change. Added and removed
+    rows keep the columns both sides share.
+    """
+    shared = [c for c in new.columns if c in set(old.columns)]
+    missing = [k for k in keys if k not in shared]
+    if missing:
+        raise ValueError(f"key columns missing: {missing}")
+    both = (old.select(*shared).withColumn(NAME, F.lit(old_name))
+            .unionByName(new.select(*shared).withColumn(NAME, F.lit(new_name))))
+    return compare(both, [(new_name, old_name)], keys,
+                   compared_columns(old.columns, new.columns, keys), sentinel)
+
+
+def ordered_changelog(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """Changelog rows in report order: added, removed, changed; by key; and
+    changed cells in column order within a record."""
+    section = F.array_position(F.array(*[F.lit(s) for s in ("added", "removed", "changed")]),
+                               F.col("section"))
+    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("field"))
+    return rows.orderBy(section, *keys, position)
+
+
 def change_counts(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
                   columns: Sequence[str] | None = None, sentinel: str = UNKNOWN) -> DataFrame:
     """Per pair: added rows, removed rows and changed cells, from one full

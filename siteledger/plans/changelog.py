@@ -224,7 +224,8 @@ def daily_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily changelog (added, removed and changed rows) as written."""
     _, cl, _, folder, schema = run_daily_changelog(spark, data_dir)
     written = read_sections(spark, folder, schema)
-    return written.select("section", *cl.keys, "field", "old_value", "new_value", "updater", "update_time")
+    rows = written.select("section", *cl.keys, "field", "old_value", "new_value", "updater", "update_time")
+    return D.ordered_changelog(rows, cl.columns, cl.keys)
 
 
 def write_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

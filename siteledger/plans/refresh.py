@@ -164,11 +164,13 @@ def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame
     info = publish(tagged, store)
     sid = info["snapshot_id"]
     stored = read_snapshot(spark, store, sid, schema=site_table_schema(tagged))
-    files = (stored.select("site_id", "_metadata.file_path", "_metadata.file_size")
-             .groupBy("site_id").agg(F.count_distinct("file_path").alias("files"),
-                                     F.count(F.lit(1)).alias("rows")))
+    per_file = (stored.select("site_id", "_metadata.file_path", "_metadata.file_size")
+                .groupBy("site_id", "file_path", "file_size").agg(F.count(F.lit(1)).alias("rows")))
+    files = per_file.groupBy("site_id").agg(F.count(F.lit(1)).alias("files"),
+                                            F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows"))
+    # One row per site: a small report.
     for r in files.orderBy("site_id").collect():
-        log.info("snapshot %s site %s: %s files, %s rows", sid, r.site_id, r.files, r.rows)
+        log.info("snapshot %s site %s: %s files, %s bytes, %s rows", sid, r.site_id, r.files, r.bytes, r.rows)
     return stored.select(F.lit(sid).alias("snapshot_id"), *tagged.columns)
 
 

@@ -104,3 +104,22 @@ def test_duplicate_keys_counts_distinct_rows(spark):
 
 def test_compared_columns_ignore_drift():
     assert D.compared_columns(["base_name", "a", "b"], ["base_name", "b", "c", "exported_at"]) == ["b"]
+
+
+def test_separately_stored_snapshots_compare_shared_columns(spark):
+    old = spark.createDataFrame([("b", "R", "1", "x", "gone")],
+                                "base_name string, aggregation_name string, tag_id string, v string, old_only string")
+    new = spark.createDataFrame([("b", "R", "1", "y", "fresh")],
+                                "base_name string, aggregation_name string, tag_id string, v string, new_only string")
+    cl = D.compare_frames(old, new)
+    assert [(r.field, r.old_value, r.new_value) for r in cl.changed.collect()] == [("v", "x", "y")]
+    assert cl.added.count() == 0 and cl.removed.count() == 0
+
+
+def test_report_order(spark):
+    rows = spark.createDataFrame(
+        [("changed", "b", "R", "1", "w"), ("changed", "b", "R", "1", "v"), ("added", "b", "R", "2", None),
+         ("removed", "a", "R", "9", None)],
+        "section string, base_name string, aggregation_name string, tag_id string, field string")
+    got = [(r.section, r.field) for r in D.ordered_changelog(rows, ["v", "w"]).collect()]
+    assert got == [("added", None), ("removed", None), ("changed", "v"), ("changed", "w")]
