@@ -232,22 +232,22 @@ def preview(ledger: DataFrame, n: int = 3, columns: Sequence[str] = ()) -> DataF
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per site and column: rows, NULLs and longest text (exact) and an
     approximate count of distinct non-NULL texts (HyperLogLog++, relative
-    standard deviation ``rsd``)."""
+    standard deviation ``rsd``).
+
+    Each row is unpivoted into one (column, text) cell per column inside its
+    task, so every (site, column) group keeps one small sketch; a wide row
+    of sketches per site is much slower to build and merge.
+    """
     cols = [f for f in df.schema.fields if f.name != SITE]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(cols):
-        t = as_text(F.col(f"`{f.name}`"), f.dataType)
-        aggs += [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}"),
-                 F.approx_count_distinct(t, rsd).alias(f"d{i}"),
-                 F.coalesce(F.max(F.length(t)), F.lit(0)).alias(f"m{i}")]
-    per_site = df.groupBy(SITE).agg(*aggs)
-    items = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                               F.col(f"d{i}").cast("double").alias("distinct_estimate"),
-                               F.col(f"m{i}").cast("int").alias("max_length"))
-                      for i, f in enumerate(cols)])
-    return (per_site.select(SITE, "rows", F.inline(items))
-            .select(SITE, "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-                    "distinct_estimate", "max_length"))
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                               as_text(F.col(f"`{f.name}`"), f.dataType).alias("v")) for f in cols])
+    long = df.select(SITE, F.inline(cells))
+    return (long.groupBy(SITE, "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("nulls"),
+        F.approx_count_distinct("v", rsd).cast("double").alias("distinct_estimate"),
+        F.coalesce(F.max(F.length("v")), F.lit(0)).cast("int").alias("max_length"))
+        .select(SITE, "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
+                "distinct_estimate", "max_length"))
 
 
 def approx_link_stats(links: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:

@@ -27,11 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more left rows than this is split; about one task's worth of rows.
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-# The most salts one hot key is split into.
-MAX_SALTS = 512
-# Salts that NULL-key rows are spread over.
-NULL_SALTS = 64
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# The most salts one hot key is split into; its right-side rows are copied
+# once per salt. Beyond this, adaptive execution splits what is still skewed.
+MAX_SALTS = 4096
+# Salts that NULL-key rows are spread over. NULL keys never match, so their
+# salts need no right-side copies and can be as many as there are tasks.
+NULL_SALTS = 1 << 20
 # Largest row count of a side that is broadcast after an explicit check.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
