@@ -125,6 +125,21 @@ def extract_sites(spark: SparkSession, data_dir: str, staging: str | None = None
     return stage_sites(spark, t.sites, LandingSource(data_dir), staging)
 
 
+# Dictionary copies: the business-attribute dictionary's id and name take the
+# headings the ledger tooling joins on.
+DICTIONARY_RENAMES = {"business_attributes": {"id": "业务属性ID", "name": "业务属性名称"}}
+
+
+def extract_dictionaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the workshop-code and business-attribute dictionaries into a
+    staging area (types kept, columns renamed and cleaned); one status row
+    per dictionary."""
+    staging = f"{new_run_dir(spark, 'extract_dictionaries')}/staging"
+    t = Tables(spark, data_dir)
+    return extract_dictionaries(spark, {d: f"dict_{d}" for d in DICTIONARIES}, lambda name: t[name],
+                                staging, DICTIONARY_RENAMES)
+
+
 def select_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites with an export target whose seven extractions all succeeded."""
     t = Tables(spark, data_dir)
@@ -239,7 +254,7 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
     if failed:
         raise StageFailed("extract_sites", RuntimeError(f"{failed} site tables failed"))
     run("extract_dictionaries", lambda: extract_dictionaries(
-        spark, {d: t[d] for d in DICTIONARIES}, staging))
+        spark, {d: d for d in DICTIONARIES}, lambda name: t[name], staging))
     st = staged_tables(spark, staging, sites)
 
     def store(name: str, ledger: DataFrame) -> DataFrame:

@@ -146,15 +146,32 @@ def read_staged(spark: SparkSession, staging: str, entity: str) -> DataFrame:
     return df.select("site_id", *[c for c in df.columns if c != "site_id"])
 
 
-def extract_dictionaries(spark: SparkSession, tables: Mapping[str, DataFrame], staging: str,
-                         renames: Mapping[str, Mapping[str, str]] | None = None) -> dict[str, int]:
-    """Copy global dictionaries (types kept) to ``<staging>/<name>``, with
-    optional explicit column renames and cleaned column names."""
+DICTIONARY_STATUS_SCHEMA = "dictionary string, target string, status string, rows bigint, columns array<string>"
+
+
+def extract_dictionaries(spark: SparkSession, sources: Mapping[str, str], read: Callable[[str], DataFrame],
+                         staging: str, renames: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Copy global dictionaries into the staging area, types kept.
+
+    ``sources`` maps each source table name to its staged name; ``read``
+    loads a source table (for example a JDBC read of ``schema.table``) and
+    may raise when the table does not exist, in which case the dictionary
+    is skipped and reported as 'missing'. Columns keep their order; explicit
+    renames apply first and the other names are cleaned to letters, digits
+    and underscore. Returns one status row per dictionary.
+    """
     from siteledger.functions.text import sanitize_columns
 
-    out = {}
-    for name, df in tables.items():
-        clean = sanitize_columns(df, (renames or {}).get(name))
-        clean.write.mode("overwrite").parquet(f"{staging}/{name}")
-        out[name] = spark.read.parquet(f"{staging}/{name}").count()
-    return out
+    out = []
+    for source, target in sources.items():
+        try:
+            df = read(source)
+        except Exception as err:
+            log.warning("dictionary %s not copied: %s", source, err)
+            out.append((source, target, "missing", 0, []))
+            continue
+        clean = sanitize_columns(df, (renames or {}).get(source))
+        obs_rows = clean.count()
+        clean.write.mode("overwrite").parquet(f"{staging}/{target}")
+        out.append((source, target, "ok", int(obs_rows), list(clean.columns)))
+    return spark.createDataFrame(out, DICTIONARY_STATUS_SCHEMA)
