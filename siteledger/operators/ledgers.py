@@ -368,6 +368,22 @@ EQUIPMENT_COLUMNS = ("equipment_name", "equipment_code", "base_name", "workshop"
                      "equipment_attribute")
 
 
+def _points_joined(points: DataFrame, equipment: DataFrame, sources: DataFrame, threshold: int | None,
+                   null_safe: bool) -> DataFrame:
+    """Points left-joined to their equipment and data source at the same site."""
+    threshold = threshold or hot_key_rows(points.sparkSession)
+    a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
+    f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
+    g = prefixed(sources, "g", {"id", "site_id", "device_name"})
+    salted = may_have_hot_keys(points, threshold)
+    p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
+                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold, null_safe),
+                         row_hash="a___rh", null_safe=null_safe, salted=salted)
+    return spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
+                            hot=hot_keys(points, ["site_id", "device_id"], threshold, null_safe),
+                            row_hash="a___rh", null_safe=null_safe, salted=salted)
+
+
 def point_ledger(points: DataFrame, equipment: DataFrame, sources: DataFrame,
                  threshold: int | None = None) -> DataFrame:
     """Every point with its matched equipment and data source, as text.
@@ -375,17 +391,7 @@ def point_ledger(points: DataFrame, equipment: DataFrame, sources: DataFrame,
     ``device_id`` is the matched equipment's id; ``source_id`` and
     ``source_device_name`` come from the matched data source.
     """
-    threshold = threshold or hot_key_rows(points.sparkSession)
-    a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
-    f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
-    g = prefixed(sources, "g", {"id", "site_id", "device_name"})
-    salted = may_have_hot_keys(points, threshold)
-    p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
-                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh",
-                         salted=salted)
-    p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
-                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh",
-                         salted=salted)
+    p = _points_joined(points, equipment, sources, threshold, null_safe=False)
     return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
                             ("f__id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
                             ("g__id", "source_id"), ("g__device_name", "source_device_name")],
@@ -397,17 +403,7 @@ def point_ledger_export(points: DataFrame, equipment: DataFrame, sources: DataFr
     """The exported point ledger: the point ledger's join with NULL keys
     matching each other, ``device_id`` the point's own data-source key, and
     the right-side ids dropped (21 columns after ``site_id``)."""
-    threshold = threshold or hot_key_rows(points.sparkSession)
-    a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
-    f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
-    g = prefixed(sources, "g", {"id", "site_id", "device_name"})
-    salted = may_have_hot_keys(points, threshold)
-    p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
-                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold, null_safe=True),
-                         row_hash="a___rh", null_safe=True, salted=salted)
-    p = spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
-                         hot=hot_keys(points, ["site_id", "device_id"], threshold, null_safe=True),
-                         row_hash="a___rh", null_safe=True, salted=salted)
+    p = _points_joined(points, equipment, sources, threshold, null_safe=True)
     return text_columns(p, [("a__id", "point_id"), *[(f"a__{c}", c) for c in POINT_COLUMNS],
                             ("a__device_id", "device_id"), *[(f"f__{c}", c) for c in EQUIPMENT_COLUMNS],
                             ("g__device_name", "source_device_name")],
