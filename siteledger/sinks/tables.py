@@ -103,14 +103,20 @@ def snapshot_path(store: str, snapshot_id: str) -> str:
     return f"{store}/snapshot_id={snapshot_id}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_manifest(spark: SparkSession, store: str) -> DataFrame:
     """Every complete snapshot of a store (empty when nothing is published)."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/{MANIFEST}")
-    except Exception as err:  # a store that has never been published to
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
+    path = f"{store}/{MANIFEST}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def next_snapshot_time(spark: SparkSession, store: str,

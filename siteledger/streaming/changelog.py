@@ -89,13 +89,11 @@ def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, out
 
 def read_output(spark: SparkSession, output: str) -> DataFrame:
     """Every changelog written by the stream so far."""
-    try:
-        df = spark.read.schema(OUTPUT_SCHEMA).parquet(output)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], OUTPUT_SCHEMA)
-        raise
-    return df.select(*OUTPUT_SCHEMA.fieldNames())
+    from siteledger.sinks.tables import path_exists
+
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output).select(*OUTPUT_SCHEMA.fieldNames())
 
 
 def changelog_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
