@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.text import stringify
@@ -96,17 +96,17 @@ def extract_sites(spark: SparkSession, sites: DataFrame, source, staging: str,
     site_rows = _site_rows(sites)
     entities = list(entities)
     if hasattr(source, "read_all"):
-        statuses = _extract_landing(spark, site_rows, source, staging, entities)
+        statuses = _extract_landing(spark, site_rows, source, staging, entities, threads)
     else:
         statuses = _extract_per_site(spark, site_rows, source, staging, entities, threads)
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
-def _extract_landing(spark, site_rows, source, staging, entities):
+def _extract_landing(spark, site_rows, source, staging, entities, threads):
     names = spark.createDataFrame([(r.site_id, r.site_name) for r in site_rows],
                                   "_sid int, site_name string")
-    statuses = []
-    for entity in entities:
+
+    def one(entity: str):
         root = f"{staging}/{entity}"
         try:
             df = source.read_all(spark, entity)
@@ -114,14 +114,18 @@ def _extract_landing(spark, site_rows, source, staging, entities):
             # The site list is configuration of fixed, small size.
             named = body.join(F.broadcast(names), body["site_id"] == names["_sid"], "left").drop("_sid")
             replace_sites(named, root, [r.site_id for r in site_rows])
+            # One row per site: the staged rows counted back from the files.
             counts = {r.site_id: r["count"] for r in
                       spark.read.parquet(root).groupBy("site_id").count().collect()}
-            statuses += [(entity, r.site_id, r.site_name, "ok", int(counts.get(r.site_id, 0)))
-                         for r in site_rows]
+            return [(entity, r.site_id, r.site_name, "ok", int(counts.get(r.site_id, 0))) for r in site_rows]
         except Exception as err:
             log.error("staging %s failed: %s", entity, err)
-            statuses += [(entity, r.site_id, r.site_name, "failed", 0) for r in site_rows]
-    return statuses
+            return [(entity, r.site_id, r.site_name, "failed", 0) for r in site_rows]
+
+    # Entities are independent jobs; running a few at once keeps the cluster
+    # busy while small tables are staged.
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return [row for rows in pool.map(one, entities) for row in rows]
 
 
 def _extract_per_site(spark, site_rows, source, staging, entities, threads):
@@ -171,7 +175,8 @@ def extract_dictionaries(spark: SparkSession, sources: Mapping[str, str], read:
             out.append((source, target, "missing", 0, []))
             continue
         clean = sanitize_columns(df, (renames or {}).get(source))
-        obs_rows = clean.count()
-        clean.write.mode("overwrite").parquet(f"{staging}/{target}")
-        out.append((source, target, "ok", int(obs_rows), list(clean.columns)))
+        obs = Observation()
+        clean.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+            .parquet(f"{staging}/{target}")
+        out.append((source, target, "ok", int(obs.get["rows"]), list(clean.columns)))
     return spark.createDataFrame(out, DICTIONARY_STATUS_SCHEMA)
