@@ -39,11 +39,6 @@ def format_name(ts: Column, prefix: str = LEDGER_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.date_format(ts, NAME_TIME_FORMAT))
 
 
-def snapshot_id(ts: Column) -> Column:
-    """The 14-digit id of a publish time."""
-    return F.date_format(ts, NAME_TIME_FORMAT)
-
-
 def baseline_target(ts: Column, hour: int = BASELINE_HOUR, minute: int = BASELINE_MINUTE) -> Column:
     """``hour:minute`` on the calendar day before ``ts``."""
     day_before = F.date_sub(F.to_date(ts), 1)

@@ -10,7 +10,6 @@ a fresh private folder, which is how tests run.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     return f"{shared_root(spark)}/siteledger/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

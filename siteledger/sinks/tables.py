@@ -169,12 +169,6 @@ def read_snapshot(spark: SparkSession, store: str, snapshot_id: str,
     return df
 
 
-def latest_snapshot_id(spark: SparkSession, store: str) -> str | None:
-    """The id of the newest complete snapshot of a store."""
-    row = read_manifest(spark, store).orderBy(F.desc("snapshot_ts")).select("snapshot_id").first()
-    return row[0] if row else None
-
-
 # ------------------------------------------------------------------ exports
 
 # A spreadsheet holds 1,048,576 rows; one is the header.
