@@ -410,6 +410,31 @@ def point_ledger_export(points: DataFrame, equipment: DataFrame, sources: DataFr
                         ["a__site_id AS site_id"])
 
 
+def present_columns(df: DataFrame, renames: Mapping[str, str], order: Sequence[str]) -> DataFrame:
+    """Lenient projection: rename columns, then keep the ordered headings that
+    exist, in list order. When several columns rename to one heading, the
+    first of them is kept; headings no column produces are skipped."""
+    chosen: dict[str, str] = {}
+    for column in df.columns:
+        heading = renames.get(column, column)
+        chosen.setdefault(heading, column)
+    return df.selectExpr(*[f"{quote(chosen[h])} AS {quote(h)}" for h in order if h in chosen])
+
+
+def tag_source(df: DataFrame, sites: DataFrame, column: str, first: bool,
+               value: str = "site_name") -> DataFrame:
+    """Add the site's name (or another ``sites`` column) as the first or last
+    column. Fails if ``df`` already has a column of that name."""
+    if column in df.columns:
+        raise ValueError(f"table already has a column named {column!r}")
+    names = sites.select(F.col("site_id").alias("_sid"), F.col(value).alias("_tag"))
+    # The site list is configuration of fixed, small size.
+    j = df.join(F.broadcast(names), df["site_id"] == names["_sid"], "left")
+    tag = F.col("_tag").alias(column)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return j.select(tag, *cols) if first else j.select(*cols, tag)
+
+
 # The consolidated equipment ledger's columns, in order.
 EQUIPMENT_LEDGER_COLUMNS = ("id",) + EQUIPMENT_COLUMNS + ("asset_tag",)
 

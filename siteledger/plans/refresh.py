@@ -76,12 +76,8 @@ def with_record_source(ledger: DataFrame, sites: DataFrame) -> DataFrame:
 
     Fails if the ledger already has a column of that name.
     """
-    if RECORD_SOURCE in ledger.columns:
-        raise ValueError(f"ledger already has a column named {RECORD_SOURCE!r}")
-    names = sites.select(F.col("site_id").alias("_sid"), F.col("site_name").alias("_sname"))
-    # The site list is configuration of fixed, small size.
-    j = ledger.join(F.broadcast(names), ledger["site_id"] == names["_sid"], "left")
-    return j.select(*ledger.columns, record_source(F.col("site_id"), F.col("_sname")).alias(RECORD_SOURCE))
+    labelled = sites.withColumn("_label", record_source(F.col("site_id"), F.col("site_name")))
+    return L.tag_source(ledger, labelled, RECORD_SOURCE, first=False, value="_label")
 
 
 def export_sites(sites: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
@@ -199,6 +195,16 @@ def point_exports(spark: SparkSession, t, root: str, when: str, statuses: DataFr
     return path, rows, sites
 
 
+def point_ledger_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported point ledgers of all export sites in one table, each row
+    led by its site's name."""
+    t = Tables(spark, data_dir)
+    sites = export_sites(t.sites)
+    rows = L.point_ledger_export(t.tag_points, t.equipment, t.data_sources)
+    rows = rows.join(F.broadcast(sites.select("site_id")), "site_id", "left_semi")
+    return L.tag_source(rows, t.sites, "site_name", first=True)
+
+
 def export_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each export site's point ledger as headed CSV; rows and files per site."""
     t = Tables(spark, data_dir)

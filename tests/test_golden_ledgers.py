@@ -79,3 +79,22 @@ def test_links_to_missing_rules_get_no_services(spark):
         ("R10", "S1", "I5", "W1", "101"), ("R10", "S1", "I5", "W2", "101"),
         ("R10", "S2", None, "W1", "101"), ("R10", "S2", None, "W2", "101"),
         (None, None, None, "W1", None), (None, None, None, "W2", None)], key=str)
+
+
+def test_present_columns_skips_absent_and_keeps_first(spark):
+    df = spark.createDataFrame([(1, "a", "b")], "x int, y string, z string")
+    out = L.present_columns(df, {"y": "Name", "z": "Name"}, ["x", "missing", "Name"])
+    assert out.columns == ["x", "Name"] and out.first()["Name"] == "a"
+
+
+def test_tag_source_adds_site_name_and_refuses_collisions(spark):
+    df = spark.createDataFrame([(1, "a"), (9, "b")], "site_id int, v string")
+    sites = spark.createDataFrame([(1, "Aldmere")], "site_id int, site_name string")
+    first = L.tag_source(df, sites, "site", first=True)
+    assert first.columns == ["site", "site_id", "v"]
+    assert sorted((r.site_id, r.site) for r in first.collect()) == [(1, "Aldmere"), (9, None)]
+    assert L.tag_source(df, sites, "record", first=False).columns == ["site_id", "v", "record"]
+    import pytest
+
+    with pytest.raises(ValueError):
+        L.tag_source(df, sites, "v", first=True)
