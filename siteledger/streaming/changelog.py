@@ -4,8 +4,9 @@ Snapshot rows arrive as files in a folder (each publish adds files). The
 stream keeps a history table of every snapshot seen, stored by snapshot
 name, and for each micro-batch:
 
-1. appends the batch's rows to the history, replacing the folders of the
-   snapshots it carries (so a retried batch rewrites, never duplicates);
+1. adds the batch's rows to the history under the batch's id (a retried
+   batch rewrites its own folder, so nothing is duplicated, and a snapshot
+   whose files arrive over several batches keeps all of them);
 2. for each valid snapshot T in the batch, finds its baseline among the
    valid snapshots earlier than T in the history (nearest to 08:40 on T's
    previous day, ties to the later);
@@ -15,6 +16,10 @@ name, and for each micro-batch:
 A snapshot arriving later gets its own changelog; earlier ones are not
 revised. Progress is kept in the stream's checkpoint, so a restart repeats
 nothing that was committed and loses nothing that was not.
+
+:func:`run_manifest_changelog_stream` follows a snapshot store instead: it
+streams the store's manifest, whose row is written only after a snapshot is
+complete, and reads the snapshots themselves from the store.
 """
 
 from __future__ import annotations
@@ -36,28 +41,34 @@ OUTPUT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (
     "old_value", "new_value", "updater", "update_time")])
 
 
-def process_batch(batch: DataFrame, history: str, output: str) -> list[str]:
-    """Handle one micro-batch; returns the snapshots it wrote changelogs for."""
-    spark = batch.sparkSession
-    names = [r[0] for r in batch.select(NAME).distinct().collect()]  # one row per snapshot
-    if not names:
-        return []
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(NAME).parquet(history))
-    seen = spark.read.parquet(history)
-    pairs = (S.baselines(S.catalog(seen))
-             .where(F.col("new_snapshot").isin(names))
+def write_changelogs(rows: DataFrame, catalog: DataFrame, names: list[str], output: str) -> list[str]:
+    """Compare each named snapshot with its baseline in ``catalog`` and write
+    its changelog into its own folder of ``output`` (replacing earlier output
+    for it). ``rows`` holds the snapshots' rows with a name column."""
+    pairs = (S.baselines(catalog).where(F.col("new_snapshot").isin(names))
              .select("new_snapshot", "old_snapshot"))
-    wanted = [tuple(r) for r in pairs.collect()]  # at most one pair per snapshot in the batch
+    wanted = [tuple(r) for r in pairs.collect()]  # at most one pair per named snapshot
     if not wanted:
         return []
-    cl = D.compare(seen, wanted)
-    rows = D.changelog_rows(cl, with_pair=True).select(*OUTPUT_SCHEMA.fieldNames())
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    cl = D.compare(rows, wanted)
+    out = D.changelog_rows(cl, with_pair=True).select(*OUTPUT_SCHEMA.fieldNames())
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("new_snapshot").parquet(output))
     return [p[0] for p in wanted]
 
 
+def process_batch(batch: DataFrame, batch_id: int, history: str, output: str) -> list[str]:
+    """Handle one micro-batch of snapshot rows; returns the snapshots it wrote
+    changelogs for."""
+    spark = batch.sparkSession
+    names = [r[0] for r in batch.select(NAME).distinct().collect()]  # one row per snapshot
+    if not names:
+        return []
+    batch.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
+    seen = spark.read.parquet(history).drop("batch_id")
+    return write_changelogs(seen, S.catalog(seen), names, output)
+
+
 def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, output: str,
                          checkpoint: str, file_pattern: str | None = None,
                          schema: T.StructType | None = None) -> None:
@@ -79,7 +90,7 @@ def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, out
     stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = process_batch(batch, history, output)
+        done = process_batch(batch, batch_id, history, output)
         log.info("changelog batch %s: %s", batch_id, done)
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -87,6 +98,41 @@ def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, out
     query.awaitTermination()
 
 
+def run_manifest_changelog_stream(spark: SparkSession, store: str, output: str, checkpoint: str) -> None:
+    """Write a changelog for every snapshot newly published to a snapshot
+    store (see :func:`siteledger.sinks.tables.publish_snapshot`) and stop.
+
+    The stream reads the store's manifest, so only complete snapshots are
+    seen; each new snapshot is compared with its baseline among all
+    published snapshots earlier than it. Only the snapshots being compared
+    are read from the store.
+    """
+    from siteledger.sinks.tables import MANIFEST, MANIFEST_SCHEMA, read_manifest, read_snapshot
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_ids = [r[0] for r in batch.select("snapshot_id").distinct().collect()]  # one row each
+        if not new_ids:
+            return
+        catalog = read_manifest(spark, store).select(
+            F.col("snapshot_id").alias(NAME), F.col("snapshot_ts").alias("snapshot_time"))
+        pairs = (S.baselines(catalog).where(F.col("new_snapshot").isin(new_ids))
+                 .select("new_snapshot", "old_snapshot").collect())
+        needed = sorted({n for p in pairs for n in p})
+        if not needed:
+            return
+        rows = None
+        for sid in needed:
+            part = read_snapshot(spark, store, sid).withColumn(NAME, F.lit(sid))
+            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        done = write_changelogs(rows, catalog, new_ids, output)
+        log.info("changelog batch %s: %s", batch_id, done)
+
+    query = (spark.readStream.schema(MANIFEST_SCHEMA).parquet(f"{store}/{MANIFEST}")
+             .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def read_output(spark: SparkSession, output: str) -> DataFrame:
     """Every changelog written by the stream so far."""
     from siteledger.sinks.tables import path_exists

@@ -45,3 +45,36 @@ def test_stream_is_incremental_and_matches_batch(spark, tiny_dir):
     out = read_output(spark, args[1])
     assert set(r[0] for r in out.select("new_snapshot").distinct().collect()) >= done_first
     assert Counter(tuple(r) for r in out.collect()) == _batch_changelogs(rows)
+
+
+def test_manifest_stream_sees_only_published_snapshots(spark, tiny_dir):
+    from siteledger.sinks.tables import publish_snapshot
+    from siteledger.streaming.changelog import run_manifest_changelog_stream
+    import datetime as dt
+
+    rows = spark.read.parquet(os.path.join(tiny_dir, "ledger_snapshots.parquet"))
+    cat = S.valid(S.catalog(rows)).orderBy("snapshot_time").collect()
+    store = tempfile.mkdtemp(prefix="sl-store-") + "/ledger"
+    work = tempfile.mkdtemp(prefix="sl-work-")
+    out, ck = f"{work}/out", f"{work}/ck"
+
+    def publish(r):
+        snap = rows.where(F.col("snapshot_name") == r.snapshot_name).drop("snapshot_name", "exported_at")
+        publish_snapshot(snap.withColumn("site_id", F.lit(1)), store, published_at=r.snapshot_time)
+
+    for r in cat[:3]:
+        publish(r)
+    run_manifest_changelog_stream(spark, store, out, ck)
+    first = read_output(spark, out).select("new_snapshot").distinct().count()
+    for r in cat[3:]:
+        publish(r)
+    run_manifest_changelog_stream(spark, store, out, ck)
+    got = read_output(spark, out)
+    assert first == 2
+    assert got.select("new_snapshot").distinct().count() == len(cat) - 1
+    # Same changes as the batch comparison, with snapshots named by their ids.
+    ids = {r.snapshot_name: r.snapshot_time.strftime("%Y%m%d%H%M%S") for r in cat}
+    want = Counter()
+    for key, n in _batch_changelogs(rows.where(F.col("snapshot_name").isin(list(ids)))).items():
+        want[(ids[key[0]], ids[key[1]]) + key[2:]] += n
+    assert Counter(tuple(r) for r in got.collect()) == want
