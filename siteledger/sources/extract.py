@@ -42,22 +42,32 @@ class JdbcSiteSource:
     example from db_host, db_port and db_name); ``table`` names an entity's
     table at a site; ``options`` are passed to every read (user, password,
     driver, fetchsize, ...); ``partitioning`` optionally maps an entity to
-    (column, lower bound, upper bound, partitions) for parallel reads.
+    (numeric column, lower bound, upper bound, partitions) for parallel reads;
+    bounds given as None are read from the site's table first.
     """
 
     url: Callable[[Row], str]
     table: Callable[[str, Row], str]
     options: Mapping[str, str]
-    partitioning: Mapping[str, tuple[str, int, int, int]] | None = None
+    partitioning: Mapping[str, tuple[str, int | None, int | None, int]] | None = None
+
+    def _reader(self, spark: SparkSession, site: Row):
+        return spark.read.format("jdbc").option("url", self.url(site)).options(**self.options)
 
     def read(self, spark: SparkSession, entity: str, site: Row) -> DataFrame:
-        reader = (spark.read.format("jdbc").option("url", self.url(site))
-                  .option("dbtable", self.table(entity, site)).options(**self.options))
+        table = self.table(entity, site)
+        reader = self._reader(spark, site).option("dbtable", table)
         part = (self.partitioning or {}).get(entity)
         if part:
             column, lower, upper, n = part
-            reader = (reader.option("partitionColumn", column).option("lowerBound", lower)
-                      .option("upperBound", upper).option("numPartitions", n))
+            if lower is None or upper is None:
+                bounds = (self._reader(spark, site)
+                          .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
+                          .load().first())
+                lower, upper = bounds["lo"], bounds["hi"]
+            if lower is not None and upper is not None:
+                reader = (reader.option("partitionColumn", column).option("lowerBound", lower)
+                          .option("upperBound", upper).option("numPartitions", n))
         return reader.load()
 
 
