@@ -44,6 +44,10 @@ def build_session(master: str | None = None, app_name: str = "siteledger",
     return builder.getOrCreate()
 
 
+# Private folders made for local sessions that have no checkpoint setting.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -58,14 +62,14 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="siteledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
+    _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root
 
 
