@@ -35,7 +35,7 @@ from siteledger.sinks.tables import (
 )
 from siteledger.sources.extract import (
     LandingSource,
-    extract_dictionaries,
+    extract_dictionaries as copy_dictionaries,
     extract_sites as stage_sites,
     read_staged,
 )
@@ -98,7 +98,7 @@ def export_files(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows"))
 
 
-def verify_export(spark: SparkSession, path: str, expected: DataFrame, sites: DataFrame) -> DataFrame:
+def export_check(spark: SparkSession, path: str, expected: DataFrame, sites: DataFrame) -> DataFrame:
     """Files, bytes and rows read back per exported site against the expected rows."""
     got = export_files(spark, path)
     exp = expected.groupBy("site_id").agg(F.count(F.lit(1)).alias("expected"))
@@ -126,14 +126,14 @@ def extract_sites(spark: SparkSession, data_dir: str, staging: str | None = None
 DICTIONARY_RENAMES = {"business_attributes": {"id": "业务属性ID", "name": "业务属性名称"}}
 
 
-def extract_dictionaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the workshop-code and business-attribute dictionaries into a
     staging area (types kept, columns renamed and cleaned); one status row
     per dictionary."""
     staging = f"{new_run_dir(spark, 'extract_dictionaries')}/staging"
     t = Tables(spark, data_dir)
-    return extract_dictionaries(spark, {d: f"dict_{d}" for d in DICTIONARIES}, lambda name: t[name],
-                                staging, DICTIONARY_RENAMES)
+    return copy_dictionaries(spark, {d: f"dict_{d}" for d in DICTIONARIES}, lambda name: t[name],
+                             staging, DICTIONARY_RENAMES)
 
 
 def select_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +217,12 @@ def export_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("files", F.lit(0)).cast("bigint").alias("files")))
 
 
-def verify_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the point ledger per site, read it back and compare with the expected rows."""
     t = Tables(spark, data_dir)
     tabs = {n: t[n] for n in ("sites", "tag_points", "equipment", "data_sources")}
     path, rows, sites = point_exports(spark, tabs, f"{new_run_dir(spark, 'export')}/exports", stamp())
-    return verify_export(spark, path, rows, sites)
+    return export_check(spark, path, rows, sites)
 
 
 def equipment_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -259,7 +259,7 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
     failed = state["extract_sites"].where(F.col("status") != "ok").count()
     if failed:
         raise StageFailed("extract_sites", RuntimeError(f"{failed} site tables failed"))
-    run("extract_dictionaries", lambda: extract_dictionaries(
+    run("extract_dictionaries", lambda: copy_dictionaries(
         spark, {d: d for d in DICTIONARIES}, lambda name: t[name], staging))
     st = staged_tables(spark, staging, sites)
 
