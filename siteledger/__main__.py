@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m siteledger <job> <data_dir> [--show N]
-    spark-submit --py-files siteledger.zip -m siteledger <job> <data_dir>
+    spark-submit --py-files siteledger.zip siteledger/__main__.py <job> <data_dir>
 
 The session comes from the environment (spark-submit settings or a local
 master); tables the job stores go below ``spark.checkpoint.dir``. The job's
