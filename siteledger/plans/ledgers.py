@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteledger.operators import ledgers as L
 from siteledger.operators.audit import row_counts
@@ -83,17 +82,3 @@ def project_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links with their rule's and point's columns, selected by a narrow spec."""
     t = Tables(spark, data_dir)
     return L.link_rule_point(t.rule_tags, t.calc_rules, t.tag_points)
-
-
-def equipment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site's equipment in one text table, stored as a new version."""
-    from siteledger.sinks.tables import publish_snapshot, read_snapshot
-
-    t = Tables(spark, data_dir)
-    ledger = L.equipment_ledger(t.equipment)
-    store = f"{new_run_dir(spark, 'equipment_ledger')}/equipment_ledger"
-    # Publishing as a new version keeps the previous ledger readable until the
-    # new one is complete, and fails as a whole if any input is unreadable.
-    staged = ledger.withColumn("site_id", F.lit(0))
-    info = publish_snapshot(staged, store)
-    return read_snapshot(spark, store, info["snapshot_id"]).select(*L.EQUIPMENT_LEDGER_COLUMNS)
