@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.text import as_text_sql, quote
 from siteledger.operators.joins import (
+    bounded_broadcast,
     collated_mapping,
     hot_key_rows,
     hot_keys,
@@ -428,8 +429,8 @@ def tag_source(df: DataFrame, sites: DataFrame, column: str, first: bool,
     if column in df.columns:
         raise ValueError(f"table already has a column named {column!r}")
     names = sites.select(F.col("site_id").alias("_sid"), F.col(value).alias("_tag"))
-    # The site list is configuration of fixed, small size.
-    j = df.join(F.broadcast(names), df["site_id"] == names["_sid"], "left")
+    # The site list is small configuration; it is broadcast after a row-count check.
+    j = df.join(bounded_broadcast(names), df["site_id"] == names["_sid"], "left")
     tag = F.col("_tag").alias(column)
     cols = [F.col(f"`{c}`") for c in df.columns]
     return j.select(tag, *cols) if first else j.select(*cols, tag)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.snapshots import record_source
 from siteledger.operators import ledgers as L
+from siteledger.operators.joins import bounded_broadcast
 from siteledger.session import new_run_dir
 from siteledger.sinks.tables import (
     export_csv_by_site,
@@ -201,7 +202,7 @@ def point_ledger_all(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     sites = export_sites(t.sites)
     rows = L.point_ledger_export(t.tag_points, t.equipment, t.data_sources)
-    rows = rows.join(F.broadcast(sites.select("site_id")), "site_id", "left_semi")
+    rows = rows.join(bounded_broadcast(sites.select("site_id")), "site_id", "left_semi")
     return L.tag_source(rows, t.sites, "site_name", first=True)
 
 
