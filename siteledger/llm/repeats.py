@@ -1,13 +1,15 @@
 """Find passages that occur in several texts of a corpus, in bounded memory.
 
 A passage is a window of ``width`` units (words or bytes). Every window has an
-anchor: the run of ``ANCHOR`` units inside it whose hash is least. Equal windows
+anchor: the run of a few units inside it whose hash is least. Equal windows
 have equal anchors, and neighbouring windows mostly share theirs, so a corpus
 has far fewer anchors than windows. Three steps build on that:
 
-1. ``anchor_sketch`` counts anchors in a count-min sketch of fixed size. Each
+1. ``anchor_sketches`` counts anchors in a count-min sketch of fixed size. Each
    task fills its own; the sketches merge slice by slice. Counts are never too
-   low, so a window whose anchor is estimated to occur once occurs once.
+   low, so a window whose anchor is estimated to occur once occurs once. Short
+   runs of bytes also repeat by chance, so windows of bytes are sifted again by
+   longer anchors.
 2. ``repeated_pieces`` cuts the stretches of possibly repeated windows out of
    their texts, at places that depend only on the content, so that copies of a
    passage give equal pieces.
@@ -19,6 +21,7 @@ has far fewer anchors than windows. Three steps build on that:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,8 @@ from pyspark.sql import functions as F
 from siteledger.llm import arrays
 from siteledger.session import new_run_dir
 
-#: Units in an anchor; a window must be longer.
-ANCHOR = 16
+#: Units in an anchor, for each sketch; a window must be longer.
+ANCHORS = {"words": (16,), "bytes": (16, 32)}
 #: The sketch is merged in this many slices.
 SLICES = 64
 #: A piece ends, on average, after this many anchors.
@@ -47,17 +50,38 @@ def read_units(kind: str, data: np.ndarray, ends: np.ndarray, seed: int = 1):
     return arrays.word_symbols(data, starts, stops, seed), starts, stops, owned
 
 
-def anchors(symbols: np.ndarray, owned: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows inside one text: their first units, their anchors, and where the anchor or the text changes."""
-    if len(symbols) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-    least = arrays.sliding_min(arrays.rolling(symbols, ANCHOR), width - ANCHOR + 1)
-    counts = np.maximum(np.diff(owned) - width + 1, 0)
-    first = arrays.ranges(owned[:-1], counts)
-    least = least[first]
+def windows(owned: np.ndarray, width: int) -> np.ndarray:
+    """The first unit of every window that lies inside one text."""
+    return arrays.ranges(owned[:-1], np.maximum(np.diff(owned) - width + 1, 0))
+
+
+def anchors(symbols: np.ndarray, first: np.ndarray, width: int, units: int) -> np.ndarray:
+    """The hash of each window's anchor."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    return arrays.sliding_min(arrays.rolling(symbols, units), width - units + 1)[first]
+
+
+def changes(least: np.ndarray, first: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+    """Where a run of neighbouring windows with one anchor begins, among some of the windows or all."""
     fresh = np.ones(len(first), dtype=bool)
     fresh[1:] = (least[1:] != least[:-1]) | (np.diff(first) != 1)
-    return first, least, fresh
+    if among is not None:
+        fresh[1:] |= ~among[:-1]
+        fresh &= among
+    return fresh
+
+
+def maybe_repeated(symbols: np.ndarray, first: np.ndarray, width: int, sketches: list[tuple[int, Broadcast]]) -> np.ndarray:
+    """Which windows no sketch rules out."""
+    among = np.ones(len(first), dtype=bool)
+    for units, plane in sketches:
+        least = anchors(symbols, first, width, units)
+        fresh = changes(least, first, among)
+        if not fresh.any():
+            break
+        among &= Sketch.repeated(_unpacked(*plane.value), least[fresh])[np.maximum(np.cumsum(fresh) - 1, 0)]
+    return among
 
 
 class Sketch:
@@ -102,19 +126,28 @@ def _packed(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[begins], np.bitwise_or.reduceat(np.uint8(1) << (cells & 7).astype(np.uint8), begins)
 
 
-def anchor_sketch(docs: DataFrame, text: str, kind: str, width: int, bits: int) -> Broadcast:
-    """The merged plane of anchors that may occur more than once, broadcast.
+def anchor_sketches(docs: DataFrame, text: str, kind: str, width: int, bits: int) -> list[tuple[int, Broadcast]]:
+    """For each length of anchor, the merged plane of anchors that may occur more than once, broadcast.
 
-    Its size is ``2**bits`` bits whatever the corpus has; with more anchors
+    A plane has ``2**bits`` bits whatever the corpus has; with more anchors
     than that, more windows are taken for repeated and settled later.
     """
+    sketches: list[tuple[int, Broadcast]] = []
+    for units in ANCHORS[kind]:
+        sketches.append((units, _anchor_sketch(docs, text, kind, width, bits, units, list(sketches))))
+    return sketches
+
+
+def _anchor_sketch(docs: DataFrame, text: str, kind: str, width: int, bits: int, units: int,
+                   before: list[tuple[int, Broadcast]]) -> Broadcast:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(bits)
         for part in arrays.slices(batches, "text"):
             data, ends = arrays.buffers(part.column(0))
             symbols, _, _, owned = read_units(kind, data, ends)
-            _, least, fresh = anchors(symbols, owned, width)
-            sketch.add(least[fresh])
+            first = windows(owned, width)
+            least = anchors(symbols, first, width, units)
+            sketch.add(least[changes(least, first, maybe_repeated(symbols, first, width, before))])
         if sketch.once.any():
             yield from _planes(range(SLICES), np.split(sketch.once, SLICES), np.split(sketch.twice, SLICES))
 
@@ -135,10 +168,19 @@ def anchor_sketch(docs: DataFrame, text: str, kind: str, width: int, bits: int)
     schema = "part int, once binary, twice binary"
     filled = docs.select(F.col(text).alias("text")).mapInArrow(fill, schema)
     merged = filled.repartition(SLICES, "part").mapInArrow(merge, schema)
-    plane = np.zeros((SLICES, (1 << bits) // 8 // SLICES), np.uint8)
-    for row in merged.select("part", "twice").toLocalIterator():
-        plane[row.part] = np.frombuffer(pa.decompress(row.twice, plane.shape[1], "zstd"), np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(plane.reshape(-1))
+    packed = {row.part: bytes(row.twice) for row in merged.select("part", "twice").collect()}
+    return docs.sparkSession.sparkContext.broadcast((bits, tuple(packed.get(i, b"") for i in range(SLICES))))
+
+
+@lru_cache(maxsize=2)
+def _unpacked(bits: int, parts: tuple[bytes, ...]) -> np.ndarray:
+    """A plane as a worker needs it; it travels compressed, as most of its bits are 0."""
+    size = (1 << bits) // 8 // SLICES
+    plane = np.zeros((SLICES, size), np.uint8)
+    for own, part in zip(plane, parts):
+        if part:
+            own[:] = np.frombuffer(pa.decompress(part, size, "zstd"), np.uint8)
+    return plane.reshape(-1)
 
 
 def _planes(parts, once, twice) -> Iterator[pa.RecordBatch]:
@@ -147,7 +189,8 @@ def _planes(parts, once, twice) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *packed], names=["part", "once", "twice"])
 
 
-def repeated_pieces(docs: DataFrame, text: str, doc_id: str, kind: str, width: int, plane: Broadcast) -> DataFrame:
+def repeated_pieces(docs: DataFrame, text: str, doc_id: str, kind: str, width: int,
+                    sketches: list[tuple[int, Broadcast]]) -> DataFrame:
     """Stretches of windows whose anchors may be repeated.
 
     One row per piece: the document and a hash of its text, the first unit,
@@ -158,19 +201,17 @@ def repeated_pieces(docs: DataFrame, text: str, doc_id: str, kind: str, width: i
         for part in arrays.slices(batches, "text"):
             data, ends = arrays.buffers(part.column(2))
             symbols, starts, stops, owned = read_units(kind, data, ends)
-            first, least, fresh = anchors(symbols, owned, width)
-            at = np.flatnonzero(fresh)
-            if not len(at):
-                continue
-            again = Sketch.repeated(plane.value, least[at])
-            split = arrays.mixed(least[at] + np.uint64(1)) % np.uint64(PIECE_ANCHORS) == 0
-            joined = np.zeros(len(at), dtype=bool)
-            joined[1:] = again[:-1] & ~split[1:] & (np.diff(first[at]) == at[1:] - at[:-1])
-            begins = np.flatnonzero(again & ~joined)
-            if not len(begins):
+            first = windows(owned, width)
+            among = maybe_repeated(symbols, first, width, sketches)
+            if not among.any():
                 continue
-            last = np.maximum.reduceat(np.where(again, np.append(at[1:], len(first)), 0), begins)
-            begin, count = first[at[begins]], last - at[begins]
+            # A piece ends where windows stop being repeated, or at an anchor that its hash makes an end.
+            least = anchors(symbols, first, width, ANCHORS[kind][0])
+            split = changes(least, first) & (arrays.mixed(least + np.uint64(1)) % np.uint64(PIECE_ANCHORS) == 0)
+            fresh = changes(np.cumsum(split), first, among)
+            begins = np.flatnonzero(fresh)
+            last = np.flatnonzero(among & np.append(fresh[1:] | ~among[1:], True))
+            begin, count = first[begins], last - begins + 1
             row = np.searchsorted(owned, begin, side="right") - 1
             raw = data.tobytes()
             bodies = [raw[a:b] for a, b in zip(starts[begin].tolist(), stops[begin + count + width - 2].tolist())]

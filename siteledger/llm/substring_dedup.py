@@ -30,8 +30,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     that share an id are one document: they never remove each other's words.
     Columns named like the new ones are replaced.
     """
-    plane = repeats.anchor_sketch(docs, text, "words", width, sketch_bits)
-    pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "words", width, plane), "passages")
+    sketches = repeats.anchor_sketches(docs, text, "words", width, sketch_bits)
+    pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "words", width, sketches), "passages")
     firsts = repeats.distinct_pieces(pieces)
     spans = repeats.settle(pieces, firsts, _earlier_windows(firsts, width), width)
     return arrays.map_texts(repeats.with_spans(docs, text, doc_id, spans, "__spans"), text,

@@ -27,7 +27,7 @@ ARRAY_BYTES = 1 << 19
 
 
 def remove_repeated_bytes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = 50,
-                          sketch_bits: int = 29) -> DataFrame:
+                          sketch_bits: int = 28) -> DataFrame:
     """Add ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans`` to each document.
 
     A byte of the text's UTF-8 form goes if a string of ``width`` bytes around
@@ -37,8 +37,8 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", doc_id: str = "do
     and is no earlier occurrence for others; rows that share an id are one
     document. Columns named like the new ones are replaced.
     """
-    plane = repeats.anchor_sketch(docs, text, "bytes", width, sketch_bits)
-    pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "bytes", width, plane), "passages")
+    sketches = repeats.anchor_sketches(docs, text, "bytes", width, sketch_bits)
+    pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "bytes", width, sketches), "passages")
     firsts = repeats.distinct_pieces(pieces)
     spans = repeats.settle(pieces, firsts, _earlier_strings(firsts, width), width)
     return arrays.map_texts(repeats.with_spans(docs, text, doc_id, spans, "__spans"), text,
@@ -52,8 +52,9 @@ def _earlier_strings(firsts: DataFrame, width: int) -> DataFrame:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "body"):
             data, ends = arrays.buffers(part.column(2))
-            first, least, fresh = repeats.anchors(arrays.byte_symbols(data), ends, width)
-            at = np.flatnonzero(fresh)
+            first = repeats.windows(ends, width)
+            least = repeats.anchors(arrays.byte_symbols(data), first, width, repeats.ANCHORS["bytes"][0])
+            at = np.flatnonzero(repeats.changes(least, first))
             if not len(at):
                 continue
             begin = first[at]
@@ -67,12 +68,14 @@ def _earlier_strings(firsts: DataFrame, width: int) -> DataFrame:
                                              names=names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _anchor_groups(batches):
-            owner, begin, end = _repeats_of_earlier(group["body"], np.array(group["doc"]), width)
-            base = np.array(group["begin"])[owner]
-            yield pa.RecordBatch.from_arrays([pa.array([group["piece"][i] for i in owner.tolist()], pa.binary()),
-                                              pa.array(base + begin, pa.int32()), pa.array(base + end, pa.int32())],
-                                             names=["piece", "begin", "end"])
+        for shared in _shared_segments(batches):
+            found = shared.whole
+            for i, begin, end in zip(*(x.tolist() for x in _repeats_of_earlier(shared.bodies, np.array(shared.docs), width))):
+                found += [(piece, base + begin, base + end) for piece, base in shared.places[i]]
+            if found:
+                pieces, begins, ends = zip(*found)
+                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())],
+                                                 names=["piece", "begin", "end"])
 
     parts = firsts.mapInArrow(segments, "anchor long, piece binary, doc long, begin int, body binary")
     dealt = parts.repartition("anchor").sortWithinPartitions("anchor")
@@ -80,39 +83,55 @@ def _earlier_strings(firsts: DataFrame, width: int) -> DataFrame:
             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
 
-def _anchor_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
-    """Whole groups of rows with one anchor, joined up to ``ARRAY_BYTES``; single rows share nothing."""
-    held: dict[str, list] = {"piece": [], "doc": [], "begin": [], "body": []}
-    group: dict[str, list] = {name: [] for name in held}
-    size, anchor = 0, None
-
-    def close() -> int:
-        if len(group["doc"]) > 1:
-            for name, values in group.items():
-                held[name].extend(values)
-        grown = sum(map(len, group["body"])) if len(group["doc"]) > 1 else 0
-        for values in group.values():
-            values.clear()
-        return grown
-
+class Shared:
+    """Segments that share an anchor with others: each distinct one, its smallest document and its places there."""
+
+    def __init__(self) -> None:
+        self.bodies: list[bytes] = []
+        self.docs: list[int] = []
+        self.places: list[list[tuple[bytes, int]]] = []
+        self.whole: list[tuple[bytes, int, int]] = []  # repeats from end to end, in later documents
+        self.size = 0
+
+    def add(self, rows: list[tuple[bytes, int, int, bytes]]) -> None:
+        """Add all rows of one anchor. Equal segments are settled here, so the suffix array has each once."""
+        first: dict[bytes, int] = {}
+        for _, doc, _, body in rows:
+            first[body] = min(doc, first.get(body, doc))
+        places: dict[bytes, list[tuple[bytes, int]]] = {body: [] for body in first}
+        for piece, doc, begin, body in rows:
+            if doc > first[body]:
+                self.whole.append((piece, begin, begin + len(body)))
+            else:
+                places[body].append((piece, begin))
+        if len(first) > 1:
+            self.bodies += first
+            self.docs += first.values()
+            self.places += places.values()
+            self.size += sum(map(len, first))
+
+
+def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Shared]:
+    """Whole groups of rows with one anchor, joined up to ``ARRAY_BYTES``; a row alone shares nothing."""
+    held, group, anchor = Shared(), [], None
     for batch in batches:
         for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
             if own != anchor:
-                size += close()
-                anchor = own
-                if size > ARRAY_BYTES:
-                    yield held
-                    held, size = {name: [] for name in held}, 0
-            for values, value in zip(group.values(), row):
-                values.append(value)
-    close()
-    if held["doc"]:
-        yield held
+                if len(group) > 1:
+                    held.add(group)
+                    if held.size + len(held.whole) > ARRAY_BYTES:
+                        yield held
+                        held = Shared()
+                group, anchor = [], own
+            group.append(row)
+    if len(group) > 1:
+        held.add(group)
+    yield held
 
 
 def _repeats_of_earlier(bodies: list[bytes], docs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal repeats that an earlier document has too: the body, and the first and last place in it."""
-    lengths = np.array([len(b) for b in bodies])
+    lengths = np.array([len(b) for b in bodies], dtype=np.int64)
     ends = np.cumsum(lengths)
     data = np.frombuffer(b"".join(bodies), np.uint8)
     owner = np.repeat(np.arange(len(bodies)), lengths)
