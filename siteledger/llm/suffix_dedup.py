@@ -166,7 +166,9 @@ def suffix_array(data: np.ndarray, left: np.ndarray, least: int) -> tuple[np.nda
         further = np.zeros(n, np.int64)
         inside = np.flatnonzero(left > size)
         further[inside] = rank[inside + size]
-        ranks.append(np.unique(rank * (rank.max() + 1) + further, return_inverse=True)[1].astype(np.int64) + 1)
+        joined = rank * (rank.max() + 1) + further
+        # Pairs of bytes can stay as they are; later ranks are numbered anew, or they would outgrow 64 bits.
+        ranks.append(joined if size == 1 else np.unique(joined, return_inverse=True)[1].astype(np.int64) + 1)
         size *= 2
     places = np.flatnonzero(left >= least)
     places = places[np.argsort(ranks[-1][places], kind="stable")]
