@@ -31,7 +31,8 @@ def name_time(name: Column, prefix: str = LEDGER_PREFIX) -> Column:
 
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2),
                                   part(9, 2), part(11, 2), part(13, 2))
-    return F.when(valid, ts)
+    # A second of 60 would otherwise roll over into the next minute.
+    return F.when(valid & (part(13, 2) < 60), ts)
 
 
 def format_name(ts: Column, prefix: str = LEDGER_PREFIX) -> Column:

@@ -1,6 +1,6 @@
 """Text forms of values, column-name cleaning and type conforming.
 
-Staged site data is text: every value becomes a string the way a database
+Staged site data is text: every value becomes a string the way a JDBC source
 client prints it, so that ledgers and snapshots from different sites and
 runs compare as plain text. All conversions here are built-in column
 expressions that stay inside whole-stage code generation.

@@ -77,8 +77,8 @@ def _grouped(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     select the rows to group, so unique rows are never shuffled for grouping.
     """
     on = [NAME, *keys]
-    has_attr = all(c in rows.columns for c in ATTRIBUTION)
-    attr_struct = ("struct(CAST(update_time AS STRING) AS t, CAST(updater AS STRING) AS u)" if has_attr
+    time, updater = (f"CAST({c} AS STRING)" if c in rows.columns else "''" for c in ("update_time", "updater"))
+    attr_struct = (f"struct({time} AS t, {updater} AS u)" if any(c in rows.columns for c in ATTRIBUTION)
                    else "CAST(NULL AS struct<t:string,u:string>)")
     repeated = rows.groupBy(*on).count().where(F.col("count") > 1).drop("count")
     single = rows.join(repeated, on, "left_anti").selectExpr(

@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 
 # A key with more left rows than this is split; about one task's worth of rows.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-# The most salts one hot key is split into; its right-side rows are copied
-# once per salt. Beyond this, adaptive execution splits what is still skewed.
-MAX_SALTS = 4096
 # Salts that NULL-key rows are spread over. NULL keys never match, so their
 # salts need no right-side copies and can be as many as there are tasks.
 NULL_SALTS = 1 << 20
@@ -74,35 +71,22 @@ def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int,
             counts = counts.where(F.col(f"_hot{i}").isNotNull())
     return (counts.where(F.col("count") > threshold)
             .select(*[f"_hot{i}" for i in range(len(keys))],
-                    F.least(F.ceil(F.col("count") / threshold), F.lit(MAX_SALTS))
-                    .cast("int").alias(_SALTS)))
-
-
-def may_have_hot_keys(df: DataFrame, threshold: int) -> bool:
-    """False when ``df`` has no more than ``threshold`` rows, so no key can be hot.
-
-    Counting a Parquet scan reads only file footers, not column data.
-    """
-    return df.count() > threshold
+                    F.ceil(F.col("count") / threshold).cast("int").alias(_SALTS)))
 
 
 def spread_left_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], *,
                      hot: DataFrame | None = None, threshold: int | None = None,
-                     row_hash: str | None = None, null_safe: bool = False,
-                     salted: bool = True) -> DataFrame:
+                     row_hash: str | None = None, null_safe: bool = False) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on ``pairs`` of columns.
 
     Column names must be distinct across the two sides. ``hot`` is a result of
     :func:`hot_keys` over the left keys (computed here when omitted);
     ``row_hash`` names a left column holding a hash of the row (computed from
     all left columns when omitted). With ``null_safe`` NULL keys match each
-    other and count as ordinary keys. ``salted=False`` (for a left side too
-    small to hold a hot key) plans a plain left join.
+    other and count as ordinary keys.
     """
     lkeys = [l for l, _ in pairs]
     rkeys = [r for _, r in pairs]
-    if not salted:
-        return plain_left_join(left, right, pairs, null_safe)
     if hot is None:
         hot = hot_keys(left, lkeys, threshold or hot_key_rows(left.sparkSession), null_safe)
     # At most (left rows / threshold) keys: small by construction.

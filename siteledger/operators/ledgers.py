@@ -29,7 +29,6 @@ from siteledger.operators.joins import (
     collated_mapping,
     hot_key_rows,
     hot_keys,
-    may_have_hot_keys,
     plain_left_join,
     spread_left_join,
 )
@@ -59,33 +58,6 @@ class LedgerSpec:
         self.width = width
         self.validate()
 
-    @classmethod
-    def from_mappings(cls, mapping: Mapping[str, str], order: Sequence[str],
-                      sources: Mapping[str, str], overrides: Mapping[str, tuple[str, str]] = (),
-                      width: int | None = None) -> "LedgerSpec":
-        """Build a spec from a rename map (source column to heading), an order
-        list of headings, a source alias per column and, for columns whose
-        source name is ambiguous, an (alias, column) override.
-
-        Rejects a mapping and order list that differ, and a column without a
-        source.
-        """
-        overrides = dict(overrides or {})
-        if sorted(mapping.values()) != sorted(order) or len(set(order)) != len(order):
-            raise ValueError("rename map and order list name different columns")
-        reverse = {heading: column for column, heading in mapping.items()}
-        columns = []
-        for heading in order:
-            column = reverse[heading]
-            if column in overrides:
-                alias, source = overrides[column]
-            elif column in sources:
-                alias, source = sources[column], column
-            else:
-                raise ValueError(f"column {column!r} has no source table")
-            columns.append(Column(column, alias, source, heading))
-        return cls(columns, width)
-
     def validate(self, inputs: Mapping[str, DataFrame] | None = None) -> None:
         """Check names, aliases, width and (given ``inputs``) source columns."""
         names = [c.name for c in self.columns]
@@ -262,13 +234,10 @@ def point_side(points: DataFrame, sources: DataFrame, equipment: DataFrame, work
     f = prefixed(equipment, "f", spec.needed("f") | {"id", "site_id", "base_name", "workshop"})
     if workshops is not None:
         f = workshop_lookup(f, workshops)
-    salted = may_have_hot_keys(points, threshold)
     p = spread_left_join(a, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
-                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh",
-                         salted=salted)
+                         hot=hot_keys(points, ["site_id", "device_id"], threshold), row_hash="a___rh")
     p = spread_left_join(p, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
-                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh",
-                         salted=salted)
+                         hot=hot_keys(points, ["site_id", "equipment_id"], threshold), row_hash="a___rh")
     return p.drop("a___rh")
 
 
@@ -294,14 +263,12 @@ def calc_ledger_joined(links: DataFrame, points: DataFrame, sources: DataFrame,
     c = _row_hash(c, "c___rh")
     points_full = point_side(points, sources, equipment, workshops, spec, threshold)
     rules_full = rule_side(rules, attributes, services, interfaces, spec)
-    salted = may_have_hot_keys(links, threshold)
     ledger = spread_left_join(c, points_full, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
-                              hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh",
-                              salted=salted)
+                              hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
     return spread_left_join(ledger, rules_full,
                             [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
                             hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
-                            row_hash="c___rh", salted=salted).drop("c___rh")
+                            row_hash="c___rh").drop("c___rh")
 
 
 def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
@@ -351,13 +318,11 @@ def link_rule_point(links: DataFrame, rules: DataFrame, points: DataFrame,
                   "c___rh")
     b = prefixed(rules, "b", spec.needed("b") | {"id", "site_id"})
     a = prefixed(points, "a", spec.needed("a") | {"id", "site_id"})
-    salted = may_have_hot_keys(links, threshold)
     out = spread_left_join(c, b, [("c__site_id", "b__site_id"), ("c__aggregation_relation_id", "b__id")],
                            hot=hot_keys(links, ["site_id", "aggregation_relation_id"], threshold),
-                           row_hash="c___rh", salted=salted)
+                           row_hash="c___rh")
     out = spread_left_join(out, a, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
-                           hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh",
-                           salted=salted)
+                           hot=hot_keys(links, ["site_id", "tag_id"], threshold), row_hash="c___rh")
     return _text_select(out, spec, ["c__site_id AS site_id"])
 
 
@@ -376,13 +341,12 @@ def _points_joined(points: DataFrame, equipment: DataFrame, sources: DataFrame,
     a = _row_hash(prefixed(points, "a", {"id", "site_id", "device_id", *POINT_COLUMNS}), "a___rh")
     f = prefixed(equipment, "f", {"id", "site_id", *EQUIPMENT_COLUMNS})
     g = prefixed(sources, "g", {"id", "site_id", "device_name"})
-    salted = may_have_hot_keys(points, threshold)
     p = spread_left_join(a, f, [("a__site_id", "f__site_id"), ("a__equipment_id", "f__id")],
                          hot=hot_keys(points, ["site_id", "equipment_id"], threshold, null_safe),
-                         row_hash="a___rh", null_safe=null_safe, salted=salted)
+                         row_hash="a___rh", null_safe=null_safe)
     return spread_left_join(p, g, [("a__site_id", "g__site_id"), ("a__device_id", "g__id")],
                             hot=hot_keys(points, ["site_id", "device_id"], threshold, null_safe),
-                            row_hash="a___rh", null_safe=null_safe, salted=salted)
+                            row_hash="a___rh", null_safe=null_safe)
 
 
 def point_ledger(points: DataFrame, equipment: DataFrame, sources: DataFrame,

@@ -71,7 +71,8 @@ def scan_snapshot(spark: SparkSession, data_dir: str, snapshot: str | None = Non
     snapshot = snapshot or S.latest(S.catalog(rows)).first()[0]
     out = rows.where(F.col("snapshot_name") == snapshot)
     if site_id is not None:
-        out = out.where(F.startswith(F.col("record_source"), F.lit(f"{site_id}_")))
+        site = spark.read.parquet(f"{data_dir}/sites.parquet").where(F.col("site_id") == site_id).first()
+        out = out.where(F.col("record_source") == F.lit(f"{site_id}_{site.site_name}" if site else None))
     return out.drop("snapshot_name", "exported_at")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.operators import ledgers as L
-from siteledger.operators.joins import hot_key_rows, hot_keys, may_have_hot_keys, spread_left_join
+from siteledger.operators.joins import hot_key_rows, hot_keys, spread_left_join
 from siteledger.sources.tables import Tables
 
 
@@ -21,8 +21,7 @@ def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     a = L.prefixed(t.tag_points, "a", {"site_id", "id", "tag_name", "equipment_id"})
     threshold = hot_key_rows(spark)
     j = spread_left_join(c, a, [("c__site_id", "a__site_id"), ("c__tag_id", "a__id")],
-                         hot=hot_keys(t.rule_tags, ["site_id", "tag_id"], threshold),
-                         salted=may_have_hot_keys(t.rule_tags, threshold))
+                         hot=hot_keys(t.rule_tags, ["site_id", "tag_id"], threshold))
     return j.selectExpr("c__site_id AS site_id", "c__aggregation_relation_id AS aggregation_relation_id",
                         "c__tag_id AS tag_id", "a__tag_name AS tag_name", "a__equipment_id AS equipment_id")
 

@@ -1,4 +1,4 @@
-"""Loading a consolidated table into a relational database over JDBC."""
+"""Loading a consolidated table into a JDBC target over JDBC."""
 
 from __future__ import annotations
 

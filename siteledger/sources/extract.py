@@ -1,6 +1,6 @@
 """Extraction of every site's configuration tables into a staging area.
 
-Each site keeps its own database; the staging area holds one dataset per
+Each site keeps its own configuration store; the staging area holds one dataset per
 entity with all sites, every value as text, tagged with ``site_id`` and
 ``site_name`` and stored by site (``<staging>/<entity>/site_id=<n>/``).
 Re-running replaces each site's staged rows; it never appends.

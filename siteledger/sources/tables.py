@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Site-scoped entities copied from every site database, by alias letter used in
+# Site-scoped entities copied from every site, by alias letter used in
 # the ledger joins: a points, b rules, c rule-point links, d interfaces,
 # e services, f equipment, g data sources.
 SITE_ENTITIES = (

@@ -148,6 +148,7 @@ def changelog_stream(spark: SparkSession, data_dir: str, root: str | None = None
     from siteledger.session import new_run_dir
 
     root = root or new_run_dir(spark, "changelog_stream")
-    run_changelog_stream(spark, data_dir, f"{root}/history", f"{root}/output", f"{root}/checkpoint",
-                         file_pattern="ledger_snapshots.parquet")
+    # A file stream takes a single file only by a pattern; this one fits a file and a folder of part files.
+    table = f"{data_dir}/{{ledger_snapshots.parquet}}"
+    run_changelog_stream(spark, table, f"{root}/history", f"{root}/output", f"{root}/checkpoint")
     return read_output(spark, f"{root}/output")

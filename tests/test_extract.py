@@ -14,7 +14,7 @@ from siteledger.sources.extract import LandingSource, extract_sites, read_staged
 
 
 class FlakySource(LandingSource):
-    """Reads each site from a landing folder; one site's database is down."""
+    """Reads each site from a landing folder; one site is down."""
 
     def __init__(self, root: str, down_site: int):
         super().__init__(root)
@@ -22,7 +22,7 @@ class FlakySource(LandingSource):
 
     def read(self, spark, entity, site):
         if site.site_id == self.down_site:
-            raise ConnectionError("site database unreachable")
+            raise ConnectionError("site unreachable")
         return super().read(spark, entity, site)
 
 

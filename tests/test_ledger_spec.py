@@ -19,14 +19,6 @@ def test_bad_specs_are_rejected():
         LedgerSpec([Column("a", "b", "a", "A"), Column("a", "c", "a", "A")])
     with pytest.raises(ValueError):
         LedgerSpec([Column("a", "b", "a", "A")], width=48)
-    with pytest.raises(ValueError):
-        LedgerSpec.from_mappings({"x": "X", "y": "Y"}, ["X"], {"x": "b", "y": "b"})
-    with pytest.raises(ValueError):
-        LedgerSpec.from_mappings({"x": "X", "y": "Y"}, ["X", "Y"], {"x": "b"})
-    spec = LedgerSpec.from_mappings({"x": "X", "business_attribute": "Y"}, ["Y", "X"], {"x": "b"},
-                                    {"business_attribute": ("a", "business_attribute")})
-    assert [(c.alias, c.source, c.heading) for c in spec.columns] == \
-        [("a", "business_attribute", "Y"), ("b", "x", "X")]
 
 
 def test_spec_checks_source_columns(spark):
