@@ -45,17 +45,22 @@ def _earlier_windows(firsts: DataFrame, width: int) -> DataFrame:
             data, ends = arrays.buffers(part.column(2))
             starts, stops, owned = arrays.words(data, ends, arrays.NOT_SPACE)
             both = [arrays.rolling(arrays.word_symbols(data, starts, stops, seed), width) for seed in (1, 2)]
-            counts = np.diff(owned) - width + 1
-            first = arrays.ranges(owned[:-1], counts)
-            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            first = repeats.windows(owned, width)
+            low, high = (h[first].view(np.int64) for h in both)
+            row = np.searchsorted(owned, first, side="right") - 1
+            # A window that a piece repeats, as in a list of equal lines, is one row with all its places.
+            order = np.lexsort([high, low, row])
+            row, low, high, at = row[order], low[order], high[order], (first - owned[row])[order]
+            begins = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0))[:len(row)])
+            rows = pa.array(row[begins])
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(rows), part.column(1).take(rows), pa.array(arrays.ranges(0 * counts, counts), pa.int32()),
-                *(pa.array(h[first].view(np.int64)) for h in both)], names=["piece", "doc", "at", "low", "high"])
+                part.column(0).take(rows), part.column(1).take(rows), arrays.lists(at.astype(np.int32), np.diff(np.append(begins, len(row)))),
+                pa.array(low[begins]), pa.array(high[begins])], names=["piece", "doc", "places", "low", "high"])
 
-    windows = firsts.mapInArrow(hashed, "piece binary, doc long, at int, low long, high long")
+    windows = firsts.mapInArrow(hashed, "piece binary, doc long, places array<int>, low long, high long")
     earlier = F.min("doc").over(Window.partitionBy("low", "high"))
-    return (windows.withColumn("first_doc", earlier).filter("first_doc < doc").groupBy("piece")
-            .agg(F.collect_list(F.struct(F.col("at").alias("begin"), (F.col("at") + width).alias("end"))).alias("spans")))
+    return (windows.withColumn("first_doc", earlier).filter("first_doc < doc").select("piece", F.explode("places").alias("at"))
+            .groupBy("piece").agg(F.collect_list(F.struct(F.col("at").alias("begin"), (F.col("at") + width).alias("end"))).alias("spans")))
 
 
 def _keep(texts: pa.Array, rows: pa.RecordBatch) -> list[pa.Array]:
