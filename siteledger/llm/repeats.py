@@ -21,7 +21,6 @@ has far fewer anchors than windows. Three steps build on that:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +71,15 @@ def changes(least: np.ndarray, first: np.ndarray, among: np.ndarray | None = Non
     return fresh
 
 
-def maybe_repeated(symbols: np.ndarray, first: np.ndarray, width: int, sketches: list[tuple[int, Broadcast]]) -> np.ndarray:
+def maybe_repeated(symbols: np.ndarray, first: np.ndarray, width: int, planes: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """Which windows no sketch rules out."""
     among = np.ones(len(first), dtype=bool)
-    for units, plane in sketches:
+    for units, plane in planes:
         least = anchors(symbols, first, width, units)
         fresh = changes(least, first, among)
         if not fresh.any():
             break
-        among &= Sketch.repeated(_unpacked(*plane.value), least[fresh])[np.maximum(np.cumsum(fresh) - 1, 0)]
+        among &= Sketch.repeated(plane, least[fresh])[np.maximum(np.cumsum(fresh) - 1, 0)]
     return among
 
 
@@ -141,13 +140,13 @@ def anchor_sketches(docs: DataFrame, text: str, kind: str, width: int, bits: int
 def _anchor_sketch(docs: DataFrame, text: str, kind: str, width: int, bits: int, units: int,
                    before: list[tuple[int, Broadcast]]) -> Broadcast:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = Sketch(bits)
+        sketch, planes = Sketch(bits), _unpacked(before)
         for part in arrays.slices(batches, "text"):
             data, ends = arrays.buffers(part.column(0))
             symbols, _, _, owned = read_units(kind, data, ends)
             first = windows(owned, width)
             least = anchors(symbols, first, width, units)
-            sketch.add(least[changes(least, first, maybe_repeated(symbols, first, width, before))])
+            sketch.add(least[changes(least, first, maybe_repeated(symbols, first, width, planes))])
         if sketch.once.any():
             yield from _planes(range(SLICES), np.split(sketch.once, SLICES), np.split(sketch.twice, SLICES))
 
@@ -172,9 +171,12 @@ def _anchor_sketch(docs: DataFrame, text: str, kind: str, width: int, bits: int,
     return docs.sparkSession.sparkContext.broadcast((bits, tuple(packed.get(i, b"") for i in range(SLICES))))
 
 
-@lru_cache(maxsize=2)
-def _unpacked(bits: int, parts: tuple[bytes, ...]) -> np.ndarray:
-    """A plane as a worker needs it; it travels compressed, as most of its bits are 0."""
+def _unpacked(sketches: list[tuple[int, Broadcast]]) -> list[tuple[int, np.ndarray]]:
+    """Planes as a task needs them; they travel compressed, as most of their bits are 0."""
+    return [(units, _plane(*packed.value)) for units, packed in sketches]
+
+
+def _plane(bits: int, parts: tuple[bytes, ...]) -> np.ndarray:
     size = (1 << bits) // 8 // SLICES
     plane = np.zeros((SLICES, size), np.uint8)
     for own, part in zip(plane, parts):
@@ -198,11 +200,12 @@ def repeated_pieces(docs: DataFrame, text: str, doc_id: str, kind: str, width: i
     words, the content is the words joined by one space.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = _unpacked(sketches)
         for part in arrays.slices(batches, "text"):
             data, ends = arrays.buffers(part.column(2))
             symbols, starts, stops, owned = read_units(kind, data, ends)
             first = windows(owned, width)
-            among = maybe_repeated(symbols, first, width, sketches)
+            among = maybe_repeated(symbols, first, width, planes)
             if not among.any():
                 continue
             # A piece ends where windows stop being repeated, or at an anchor that its hash makes an end.

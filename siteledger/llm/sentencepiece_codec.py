@@ -22,8 +22,8 @@ from siteledger.llm import arrays
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
-#: Distinct marked words that a worker remembers between slices.
-REMEMBERED = 1 << 19
+#: Distinct marked words that a task remembers between slices.
+REMEMBERED = 1 << 18
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -37,7 +37,12 @@ def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") ->
     content = docs.sparkSession.sparkContext.broadcast(_read(model))
     _check(_processor(content.value))
 
+    tables: list[WordTable] = []
+
     def compute(texts: pa.Array, _: pa.RecordBatch) -> Sequence[pa.Array]:
+        if not tables:
+            tables.append(WordTable(_processor(content.value)))
+        table = tables[0]
         words: list[str] = []
         counts = []
         for t in texts.to_pylist():
@@ -45,7 +50,6 @@ def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") ->
             own = MARKED_WORD.findall(" " + t) if t else []
             counts.append(len(own))
             words += own
-        table = _table(content.value)
         place = table.places(words)
         lengths = table.lengths[place]
         flat = table.ids[arrays.ranges(table.starts[place], lengths)]
@@ -102,11 +106,6 @@ def _processor(content: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
-@lru_cache(maxsize=2)
-def _table(content: bytes) -> WordTable:
-    return WordTable(_processor(content))
-
-
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
