@@ -97,19 +97,20 @@ def dangling_references(sites: DataFrame, tables: Mapping[str, DataFrame],
                         references=REFERENCES) -> DataFrame:
     """Per reference and site: rows, NULL references and dangling ones.
 
-    Targets count only at the same site. Target keys are de-duplicated
-    before the join so repeated targets do not multiply source rows.
+    Targets count only at the same site. Both sides are reduced to one row
+    per key before the join, so neither a frequent key nor NULLs pile up in
+    one task.
     """
     out = None
     for name, src, col, tgt, tcol in references:
         keys = (tables[tgt].select(F.col(SITE).alias("_s"), F.col(tcol).alias("_k"))
                 .where(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
-        s = tables[src].select(SITE, F.col(col).alias("_v"))
+        s = tables[src].groupBy(SITE, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         j = s.join(keys, (s[SITE] == keys["_s"]) & (s["_v"] == keys["_k"]), "left")
         c = j.groupBy(SITE).agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("_v").isNull()).alias("null_rows"),
-            F.count_if(F.col("_v").isNotNull() & F.col("_hit").isNull()).alias("dangling_rows"),
+            F.sum("_n").alias("total_rows"),
+            F.sum(F.when(F.col("_v").isNull(), F.col("_n"))).alias("null_rows"),
+            F.sum(F.when(F.col("_v").isNotNull() & F.col("_hit").isNull(), F.col("_n"))).alias("dangling_rows"),
         ).withColumn("reference", F.lit(name))
         out = c if out is None else out.unionByName(c)
     grid = _site_grid(sites, [r[0] for r in references], "reference")

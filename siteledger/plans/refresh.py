@@ -25,6 +25,8 @@ from siteledger.operators import ledgers as L
 from siteledger.operators.joins import bounded_broadcast
 from siteledger.session import new_run_dir
 from siteledger.sinks.tables import (
+    CSV_OPTIONS,
+    RECORD_SOURCE,
     export_csv_by_site,
     publish_snapshot as publish,
     read_manifest,
@@ -44,8 +46,6 @@ from siteledger.sources.tables import DICTIONARIES, SITE_ENTITIES, Tables, scan_
 
 log = logging.getLogger(__name__)
 
-RECORD_SOURCE = "record_source"
-
 
 class StageFailed(RuntimeError):
     """A refresh stage failed; later stages did not run."""
@@ -92,7 +92,7 @@ def export_sites(sites: DataFrame, statuses: DataFrame | None = None) -> DataFra
 
 def export_files(spark: SparkSession, path: str) -> DataFrame:
     """Per site of a CSV export: data files, bytes and data rows read back."""
-    df = spark.read.options(header="true").csv(path).select("site_id", "_metadata.file_path",
+    df = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).select("site_id", "_metadata.file_path",
                                                               "_metadata.file_size")
     per_file = df.groupBy("site_id", "file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"))
     return per_file.groupBy("site_id").agg(
@@ -171,9 +171,33 @@ def calc_ledger_all(spark: SparkSession, data_dir: str, store: str | None = None
     return publish_calc_ledger(spark, calc_ledger_of(t), t.sites, store)
 
 
+def readable_sites(ledger: DataFrame, sites: DataFrame) -> list[int]:
+    """Sites whose part of a ledger can be computed; the others are logged."""
+    good = []
+    for row in sites.select("site_id").distinct().orderBy("site_id").collect():  # one row per site
+        try:
+            ledger.where(F.col("site_id") == row.site_id).write.format("noop").mode("overwrite").save()
+            good.append(row.site_id)
+        except Exception as err:
+            log.error("the ledger of site %s failed and is left out: %s", row.site_id, err)
+    return good
+
+
 def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame, store: str) -> DataFrame:
+    """Publish the ledger of all sites and return the stored rows.
+
+    If it cannot be computed as a whole, the sites are tried one by one, and
+    those that fail are logged and left out.
+    """
     tagged = with_record_source(ledger, sites)
-    info = publish(tagged, store)
+    try:
+        info = publish(tagged, store)
+    except Exception as err:
+        log.error("publishing all sites failed, trying each: %s", err)
+        good = readable_sites(ledger, sites)
+        if not good:
+            raise
+        info = publish(tagged.where(F.col("site_id").isin(good)), store)
     sid = info["snapshot_id"]
     stored = read_snapshot(spark, store, sid, schema=site_table_schema(tagged))
     per_file = (stored.select("site_id", "_metadata.file_path", "_metadata.file_size")
@@ -232,9 +256,12 @@ def equipment_ledger(spark: SparkSession, data_dir: str, store: str | None = Non
     The previous version stays readable until the new one is complete, and
     an unreadable input fails the whole job before anything is published.
     """
-    t = Tables(spark, data_dir)
     store = store or f"{new_run_dir(spark, 'equipment_ledger')}/snapshots/equipment_ledger"
-    info = publish(L.equipment_ledger(t.equipment), store)
+    return publish_equipment_ledger(spark, Tables(spark, data_dir).equipment, store)
+
+
+def publish_equipment_ledger(spark: SparkSession, equipment: DataFrame, store: str) -> DataFrame:
+    info = publish(L.equipment_ledger(equipment), store)
     return read_snapshot(spark, store, info["snapshot_id"]).select(*L.EQUIPMENT_LEDGER_COLUMNS)
 
 
@@ -262,6 +289,9 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
         raise StageFailed("extract_sites", RuntimeError(f"{failed} site tables failed"))
     run("extract_dictionaries", lambda: copy_dictionaries(
         spark, {d: d for d in DICTIONARIES}, lambda name: t[name], staging))
+    absent = [r.dictionary for r in state["extract_dictionaries"].where(F.col("status") != "ok").collect()]
+    if absent:
+        raise StageFailed("extract_dictionaries", RuntimeError(f"not copied: {', '.join(absent)}"))
     st = staged_tables(spark, staging, sites)
 
     def store(name: str, ledger: DataFrame) -> DataFrame:
@@ -276,8 +306,8 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
         spark, st, f"{root}/exports", stamp(), state["extract_sites"]))
     run("calc_ledger_all", lambda: publish_calc_ledger(
         spark, state["calc_ledger"], sites, f"{root}/snapshots/calc_ledger"))
-    run("equipment_ledger", lambda: equipment_ledger(
-        spark, data_dir, f"{root}/snapshots/equipment_ledger"))
+    run("equipment_ledger", lambda: publish_equipment_ledger(
+        spark, st["equipment"], f"{root}/snapshots/equipment_ledger"))
 
     grid = sites.select("site_id").distinct()
     out = None

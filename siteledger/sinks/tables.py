@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SITE = "site_id"
+#: The column of a consolidated ledger that names each row's site.
+RECORD_SOURCE = "record_source"
 
 
 def _observed_write(df: DataFrame, write) -> dict:
@@ -99,6 +101,10 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def snapshot_id(published_at: _dt.datetime) -> str:
+    return published_at.strftime("%Y%m%d%H%M%S")
+
+
 def snapshot_path(store: str, snapshot_id: str) -> str:
     return f"{store}/snapshot_id={snapshot_id}"
 
@@ -121,11 +127,14 @@ def read_manifest(spark: SparkSession, store: str) -> DataFrame:
 
 def next_snapshot_time(spark: SparkSession, store: str,
                        now: _dt.datetime | None = None) -> _dt.datetime:
-    """A publish time, to the second, later than every published one."""
+    """A publish time, to the second, later than every published one and not
+    taken by the folder of a publish that failed."""
     now = (now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
     latest = read_manifest(spark, store).agg(F.max("snapshot_ts")).first()[0]
     if latest is not None and now <= latest:
         now = latest + _dt.timedelta(seconds=1)
+    while path_exists(spark, snapshot_path(store, snapshot_id(now))):
+        now += _dt.timedelta(seconds=1)
     return now
 
 
@@ -140,7 +149,7 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
     """
     spark = df.sparkSession
     ts = (published_at or next_snapshot_time(spark, store)).replace(microsecond=0)
-    sid = ts.strftime("%Y%m%d%H%M%S")
+    sid = snapshot_id(ts)
 
     def write(frame: DataFrame) -> None:
         writer = frame.write.mode("errorifexists")
@@ -157,7 +166,11 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
 
 def read_snapshot(spark: SparkSession, store: str, snapshot_id: str,
                   site_id: int | None = None, schema: T.StructType | None = None) -> DataFrame:
-    """One published snapshot, whole or for one site, exactly as stored."""
+    """One published snapshot, exactly as stored, or one site's rows of it.
+
+    A single site's rows come without ``record_source``, which only tells
+    sites apart.
+    """
     path = snapshot_path(store, snapshot_id)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
@@ -165,7 +178,7 @@ def read_snapshot(spark: SparkSession, store: str, snapshot_id: str,
         return df
     df = df.select(SITE, *[c for c in df.columns if c != SITE])
     if site_id is not None:
-        df = df.where(F.col(SITE) == site_id)
+        df = df.where(F.col(SITE) == site_id).drop(RECORD_SOURCE)
     return df
 
 
@@ -180,6 +193,7 @@ CSV_OPTIONS = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',  # a quote inside text is doubled, as spreadsheets expect
 }
 
 
@@ -198,5 +212,5 @@ def export_csv_by_site(df: DataFrame, root: str, name: str, stamp: str,
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with the options it was written with."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a CSV export back with the options it was written with; text may hold line breaks."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)

@@ -12,7 +12,8 @@ Two kinds of source:
   table at a time in a small thread pool; a site that fails is recorded and
   the others go on.
 * :class:`LandingSource` reads tables that already hold all sites (a landing
-  zone with a ``site_id`` column). One job per entity stages every site.
+  zone with a ``site_id`` column). One job per entity stages every site; if
+  it fails, that entity's sites are staged one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +131,8 @@ def _extract_landing(spark, site_rows, source, staging, entities, threads):
                       spark.read.parquet(root).groupBy("site_id").count().collect()}
             return [(entity, r.site_id, r.site_name, "ok", int(counts.get(r.site_id, 0))) for r in site_rows]
         except Exception as err:
-            log.error("staging %s failed: %s", entity, err)
-            return [(entity, r.site_id, r.site_name, "failed", 0) for r in site_rows]
+            log.error("staging %s for all sites failed, trying each: %s", entity, err)
+            return [_stage_site(spark, source, staging, entity, r) for r in site_rows]
 
     # Entities are independent jobs; running a few at once keeps the cluster
     # busy while small tables are staged.
@@ -138,18 +140,20 @@ def _extract_landing(spark, site_rows, source, staging, entities, threads):
         return [row for rows in pool.map(one, entities) for row in rows]
 
 
-def _extract_per_site(spark, site_rows, source, staging, entities, threads):
-    def one(entity: str, site: Row):
-        try:
-            df = staged_text(source.read(spark, entity, site), site.site_id, site.site_name)
-            rows = replace_site(df, f"{staging}/{entity}", site.site_id)
-            return (entity, site.site_id, site.site_name, "ok", int(rows))
-        except Exception as err:
-            log.error("staging %s of site %s failed: %s", entity, site.site_id, err)
-            return (entity, site.site_id, site.site_name, "failed", 0)
+def _stage_site(spark, source, staging: str, entity: str, site: Row) -> tuple:
+    """Stage one entity of one site; returns its status row."""
+    try:
+        df = staged_text(source.read(spark, entity, site), site.site_id, site.site_name)
+        rows = replace_site(df, f"{staging}/{entity}", site.site_id)
+        return (entity, site.site_id, site.site_name, "ok", int(rows))
+    except Exception as err:
+        log.error("staging %s of site %s failed: %s", entity, site.site_id, err)
+        return (entity, site.site_id, site.site_name, "failed", 0)
 
+
+def _extract_per_site(spark, site_rows, source, staging, entities, threads):
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        futures = [pool.submit(one, e, s) for e in entities for s in site_rows]
+        futures = [pool.submit(_stage_site, spark, source, staging, e, s) for e in entities for s in site_rows]
         return [f.result() for f in futures]
 
 
@@ -160,6 +164,8 @@ def read_staged(spark: SparkSession, staging: str, entity: str) -> DataFrame:
     return df.select("site_id", *[c for c in df.columns if c != "site_id"])
 
 
+#: Spark's error conditions for a table or path that does not exist.
+NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 DICTIONARY_STATUS_SCHEMA = "dictionary string, target string, status string, rows bigint, columns array<string>"
 
 
@@ -169,8 +175,8 @@ def extract_dictionaries(spark: SparkSession, sources: Mapping[str, str], read:
 
     ``sources`` maps each source table name to its staged name; ``read``
     loads a source table (for example a JDBC read of ``schema.table``) and
-    may raise when the table does not exist, in which case the dictionary
-    is skipped and reported as 'missing'. Columns keep their order; explicit
+    may raise, in which case the dictionary is skipped and reported: as
+    'missing' if Spark finds no such table or path, else as 'failed'. Columns keep their order; explicit
     renames apply first and the other names are cleaned to letters, digits
     and underscore. Returns one status row per dictionary.
     """
@@ -182,7 +188,8 @@ def extract_dictionaries(spark: SparkSession, sources: Mapping[str, str], read:
             df = read(source)
         except Exception as err:
             log.warning("dictionary %s not copied: %s", source, err)
-            out.append((source, target, "missing", 0, []))
+            absent = isinstance(err, AnalysisException) and err.getCondition() in NOT_FOUND
+            out.append((source, target, "missing" if absent else "failed", 0, []))
             continue
         clean = sanitize_columns(df, (renames or {}).get(source))
         obs = Observation()

@@ -25,8 +25,9 @@ complete, and reads the snapshots themselves from the store.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +52,15 @@ def write_changelogs(rows: DataFrame, catalog: DataFrame, names: list[str], outp
     if not wanted:
         return []
     cl = D.compare(rows, wanted)
-    out = D.changelog_rows(cl, with_pair=True).select(*OUTPUT_SCHEMA.fieldNames())
+    changed = Observation()
+    out = (D.changelog_rows(cl, with_pair=True).select(*OUTPUT_SCHEMA.fieldNames())
+           .observe(changed, F.collect_set("new_snapshot").alias("names")))  # at most the named snapshots
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("new_snapshot").parquet(output))
+    # A snapshot without differences wrote nothing; what an earlier batch found in its first part must go.
+    none = rows.sparkSession.createDataFrame([], T.StructType(OUTPUT_SCHEMA.fields[1:]))
+    for name in {p[0] for p in wanted} - set(changed.get["names"]):
+        none.write.mode("overwrite").parquet(f"{output}/new_snapshot={name}")
     return [p[0] for p in wanted]
 
 
@@ -105,7 +112,7 @@ def run_manifest_changelog_stream(spark: SparkSession, store: str, output: str,
     The stream reads the store's manifest, so only complete snapshots are
     seen; each new snapshot is compared with its baseline among all
     published snapshots earlier than it. Only the snapshots being compared
-    are read from the store.
+    are read from the store, and only columns that both have are compared.
     """
     from siteledger.sinks.tables import MANIFEST, MANIFEST_SCHEMA, read_manifest, read_snapshot
 
@@ -117,15 +124,16 @@ def run_manifest_changelog_stream(spark: SparkSession, store: str, output: str,
             F.col("snapshot_id").alias(NAME), F.col("snapshot_ts").alias("snapshot_time"))
         pairs = (S.baselines(catalog).where(F.col("new_snapshot").isin(new_ids))
                  .select("new_snapshot", "old_snapshot").collect())
-        needed = sorted({n for p in pairs for n in p})
-        if not needed:
-            return
-        rows = None
-        for sid in needed:
-            part = read_snapshot(spark, store, sid).withColumn(NAME, F.lit(sid))
-            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-        done = write_changelogs(rows, catalog, new_ids, output)
-        log.info("changelog batch %s: %s", batch_id, done)
+        stored = {n: read_snapshot(spark, store, n).withColumn(NAME, F.lit(n)) for p in pairs for n in p}
+        # Pairs that share the same columns, mostly all of them, are compared in one pass.
+        alike: dict[tuple[str, ...], list[Row]] = {}
+        for pair in pairs:
+            new, old = (stored[n].columns for n in pair)
+            alike.setdefault(tuple(c for c in new if c in old), []).append(pair)
+        for columns, group in alike.items():
+            parts = [stored[n].select(*columns) for n in sorted({n for p in group for n in p})]
+            done = write_changelogs(reduce(DataFrame.unionByName, parts), catalog, [p.new_snapshot for p in group], output)
+            log.info("changelog batch %s: %s", batch_id, done)
 
     query = (spark.readStream.schema(MANIFEST_SCHEMA).parquet(f"{store}/{MANIFEST}")
              .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

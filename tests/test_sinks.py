@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from siteledger.plans.refresh import export_check
 from siteledger.sinks.tables import (
     export_csv_by_site,
     publish_snapshot,
@@ -76,3 +77,32 @@ def test_csv_export_keeps_empty_text_and_spaces(spark):
     assert back.where(F.col("v").isNull()).count() == 1
     per_file = back.groupBy("_metadata.file_path").count().collect()
     assert len(per_file) >= 3 and max(r["count"] for r in per_file) <= 2
+
+
+def test_csv_export_counts_rows_not_lines(spark):
+    root = tempfile.mkdtemp(prefix="sl-")
+    texts = [(1, "two\nlines"), (1, 'a "quoted"\r\nline\\'), (2, "\\"), (2, '"'), (2, None)]
+    df = spark.createDataFrame(texts, SCHEMA)
+    path, _ = export_csv_by_site(df, root, "t", "20260101000000")
+    assert sorted(map(str, read_csv_export(spark, path, df.drop("site_id").schema).select("site_id", "v").collect())) == \
+        sorted(map(str, df.collect()))
+    sites = spark.createDataFrame([(1,), (2,), (3,)], "site_id int")
+    got = export_check(spark, path, df, sites).collect()
+    assert sorted((r.site_id, r.rows, r.expected, r.ok) for r in got) == [(1, 2, 2, True), (2, 3, 3, True), (3, 0, 0, True)]
+
+
+def test_one_site_of_a_snapshot_comes_without_its_source_label(spark):
+    store = tempfile.mkdtemp(prefix="sl-") + "/s"
+    df = spark.createDataFrame([(1, "a", "1_x"), (2, "b", "2_y")], SCHEMA + ", record_source string")
+    info = publish_snapshot(df, store)
+    assert read_snapshot(spark, store, info["snapshot_id"]).columns == ["site_id", "v", "record_source"]
+    assert [tuple(r) for r in read_snapshot(spark, store, info["snapshot_id"], site_id=2).collect()] == [(2, "b")]
+
+
+def test_a_failed_publish_does_not_block_the_next(spark):
+    store = tempfile.mkdtemp(prefix="sl-") + "/s"
+    bad = spark.createDataFrame([(1, "x")], SCHEMA).select("site_id", F.col("v").cast("int").alias("v"))
+    with pytest.raises(Exception):
+        publish_snapshot(bad, store)
+    publish_snapshot(spark.createDataFrame([(1, "a")], SCHEMA), store)
+    assert read_manifest(spark, store).count() == 1

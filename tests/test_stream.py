@@ -78,3 +78,33 @@ def test_manifest_stream_sees_only_published_snapshots(spark, tiny_dir):
     for key, n in _batch_changelogs(rows.where(F.col("snapshot_name").isin(list(ids)))).items():
         want[(ids[key[0]], ids[key[1]]) + key[2:]] += n
     assert Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_a_snapshot_split_over_two_batches_leaves_no_false_differences(spark, tiny_dir):
+    from siteledger.streaming.changelog import process_batch
+
+    rows = spark.read.parquet(os.path.join(tiny_dir, "ledger_snapshots.parquet"))
+    first = S.valid(S.catalog(rows)).orderBy("snapshot_time").first().snapshot_name
+    old = rows.where(F.col("snapshot_name") == first).withColumn("snapshot_name", F.lit("calc_ledger_20260101084000"))
+    new = old.withColumn("snapshot_name", F.lit("calc_ledger_20260102084000"))
+    early = F.pmod(F.xxhash64("tag_id"), F.lit(2)) == 0
+    work = tempfile.mkdtemp(prefix="sl-work-")
+    process_batch(old.unionByName(new.where(early)), 0, f"{work}/history", f"{work}/out")
+    assert read_output(spark, f"{work}/out").where("section = 'removed'").count() > 0
+    process_batch(new.where(~F.coalesce(early, F.lit(False))), 1, f"{work}/history", f"{work}/out")
+    assert read_output(spark, f"{work}/out").count() == 0
+
+
+def test_a_column_that_only_one_snapshot_has_is_no_change(spark, tiny_dir):
+    from siteledger.sinks.tables import publish_snapshot
+    from siteledger.streaming.changelog import run_manifest_changelog_stream
+    import datetime as dt
+
+    rows = spark.read.parquet(os.path.join(tiny_dir, "ledger_snapshots.parquet"))
+    first = S.valid(S.catalog(rows)).orderBy("snapshot_time").first().snapshot_name
+    snap = rows.where(F.col("snapshot_name") == first).drop("snapshot_name", "exported_at").withColumn("site_id", F.lit(1))
+    work = tempfile.mkdtemp(prefix="sl-work-")
+    publish_snapshot(snap, f"{work}/store", published_at=dt.datetime(2026, 1, 1, 8, 40))
+    publish_snapshot(snap.withColumn("added_column", F.lit("x")), f"{work}/store", published_at=dt.datetime(2026, 1, 2, 8, 40))
+    run_manifest_changelog_stream(spark, f"{work}/store", f"{work}/out", f"{work}/ck")
+    assert read_output(spark, f"{work}/out").count() == 0
