@@ -11,6 +11,7 @@ result is counted, and its first rows are shown when ``--show`` is given.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 
@@ -40,13 +41,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir")
     parser.add_argument("--show", type=int, default=0, help="rows of the result to print")
+    parser.add_argument("--root", help="folder for stored results, kept between runs (default: a new one)")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --root")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     from siteledger.session import build_session
 
     spark = build_session()
-    result = available[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"root": args.root} if args.root else {}))
     print(f"{args.job}: {result.count()} rows")
     if args.show:
         result.show(args.show, truncate=False)

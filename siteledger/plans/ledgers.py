@@ -56,20 +56,25 @@ def report_counts(t: Tables, outputs: dict[str, DataFrame]) -> DataFrame:
     return counts
 
 
-def calc_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the calculation ledger of all sites, store it by site and return it."""
+def calc_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the calculation ledger of all sites, store it by site and return it.
+
+    It is stored in ``<root>/calc_ledger``, where each site's rows replace
+    those of an earlier run; without a root, in a new folder.
+    """
     t = Tables(spark, data_dir)
     ledger = build_calc_ledger(t)
-    stored = store_ledger(ledger, f"{new_run_dir(spark, 'calc_ledger')}/calc_ledger", site_ids(t))
+    stored = store_ledger(ledger, f"{root or new_run_dir(spark, 'calc_ledger')}/calc_ledger", site_ids(t))
     report_counts(t, {"calc_ledger": stored})
     return stored
 
 
-def point_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored point ledger of all sites, store it by site and return it."""
+def point_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the point ledger of all sites, store it by site in
+    ``<root>/point_ledger`` (or a new folder) and return it."""
     t = Tables(spark, data_dir)
     ledger = L.point_ledger(t.tag_points, t.equipment, t.data_sources)
-    return store_ledger(ledger, f"{new_run_dir(spark, 'point_ledger')}/point_ledger", site_ids(t))
+    return store_ledger(ledger, f"{root or new_run_dir(spark, 'point_ledger')}/point_ledger", site_ids(t))
 
 
 def point_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -323,17 +323,20 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return out.unionByName(eq)
 
 
-def refresh_site(spark: SparkSession, data_dir: str, site_id: int = 3) -> DataFrame:
-    """Store the calculation ledger of all sites, then rebuild one site's part
-    (example: site 3) from that site's rows only and replace just its folder.
-    Returns the stored rows of the refreshed site."""
+def refresh_site(spark: SparkSession, data_dir: str, site_id: int = 3, root: str | None = None) -> DataFrame:
+    """Rebuild one site's calculation ledger (example: site 3), replace just
+    its folder in ``<root>/calc_ledger`` and return its stored rows.
+
+    Only that site's rows are read and computed. Without a root, the ledger of
+    all sites is stored in a new folder first.
+    """
     t = Tables(spark, data_dir)
-    path = f"{new_run_dir(spark, 'refresh_site')}/ledgers/calc_ledger"
-    ledger = calc_ledger_of(t)
-    site_ids = [r.site_id for r in t.sites.select("site_id").collect()]
-    replace_sites(ledger, path, site_ids)
+    if root is None:
+        root = new_run_dir(spark, "refresh_site")
+        replace_sites(calc_ledger_of(t), f"{root}/calc_ledger", [r.site_id for r in t.sites.select("site_id").collect()])
     one = {n: (t[n].where(F.col("site_id") == site_id) if n in SITE_ENTITIES else t[n])
            for n in (*SITE_ENTITIES, *DICTIONARIES)}
-    replace_site(calc_ledger_of(one), path, site_id)
-    stored = read_site_table(spark, path, site_table_schema(ledger))
+    ledger = calc_ledger_of(one)
+    replace_site(ledger, f"{root}/calc_ledger", site_id)
+    stored = read_site_table(spark, f"{root}/calc_ledger", site_table_schema(ledger))
     return stored.where(F.col("site_id") == site_id)
