@@ -246,6 +246,19 @@ def changelog_rows(cl: Changelog, with_pair: bool = False) -> DataFrame:
     return rows(cl.added, "added").unionByName(rows(cl.removed, "removed")).unionByName(changed)
 
 
+def audit_trail(cl: Changelog) -> DataFrame:
+    """Per changed record, whether its audit fields record the change.
+
+    ``kind`` is 'unlogged' if content changed but neither updater nor update
+    time did, 'touched' if only those changed, and 'logged' if both did.
+    ``content_fields`` counts the changed fields apart from those two.
+    """
+    audit = F.col("field").isin(*ATTRIBUTION)
+    counts = cl.changed.groupBy(*cl.keys).agg(F.count_if(~audit).alias("content_fields"), F.count_if(audit).alias("_audit"))
+    kind = (F.when(F.col("_audit") == 0, "unlogged").when(F.col("content_fields") == 0, "touched").otherwise("logged"))
+    return counts.select(*cl.keys, kind.alias("kind"), "content_fields")
+
+
 def duplicate_keys(snapshots: DataFrame, keys: Sequence[str] = LEDGER_KEY,
                    sentinel: str = UNKNOWN) -> DataFrame:
     """Keys occurring in more than one row of a snapshot, with the row count

@@ -8,6 +8,10 @@ column (the Parquet scan reads only that column).
 
 from __future__ import annotations
 
+import datetime as dt
+from bisect import bisect_left, insort
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +99,35 @@ def baselines(cat: DataFrame, hour: int = BASELINE_HOUR, minute: int = BASELINE_
             .where(F.col("old_snapshot").isNotNull()))
 
 
+def arrivals(snapshots: DataFrame) -> DataFrame:
+    """Valid snapshots with their name time and the time they arrived, in order of arrival."""
+    seen = snapshots.groupBy(NAME).agg(F.max("exported_at").alias("arrived_at"))
+    return (valid(catalog(seen)).join(seen, NAME).select(NAME, "snapshot_time", "arrived_at")
+            .orderBy("arrived_at", "snapshot_time", NAME))
+
+
+def arrival_baselines(arrived: Iterable[tuple[str, dt.datetime]], hour: int = BASELINE_HOUR,
+                      minute: int = BASELINE_MINUTE) -> list[tuple[str, str]]:
+    """(new, old) names for snapshots taken in order of arrival.
+
+    ``arrived`` has each snapshot's name and name time, one entry per
+    snapshot. A baseline must have arrived before the new snapshot and be
+    earlier by name; of those it is the nearest to ``hour:minute`` on the previous
+    day, ties to the later. Later arrivals never change an earlier choice.
+    """
+    known: list[tuple[dt.datetime, str]] = []
+    pairs = []
+    for name, time in arrived:
+        earlier = known[:bisect_left(known, (time, ""))]
+        target = dt.datetime.combine(time.date() - dt.timedelta(days=1), dt.time(hour, minute))
+        at = bisect_left(earlier, (target, ""))
+        nearest = earlier[max(at - 1, 0):at + 1]  # the last before the target and the first from it on
+        if nearest:
+            pairs.append((name, min(nearest, key=lambda s: (abs(s[0] - target), target - s[0]))[1]))
+        insort(known, (time, name))
+    return pairs
+
+
 def pick_baseline(cat: DataFrame, hour: int = BASELINE_HOUR, minute: int = BASELINE_MINUTE) -> DataFrame:
     """The newest valid snapshot and its baseline: one row, or none when
     fewer than two valid snapshots exist."""

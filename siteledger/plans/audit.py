@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import snapshots as SF
 from siteledger.functions.text import sanitized_names, stringify as text_of
 from siteledger.operators import audit as A
+from siteledger.operators import dependencies as D
 from siteledger.operators import ledgers as L
 from siteledger.plans.ledgers import build_calc_ledger
 from siteledger.sources.tables import SITE_ENTITIES, Tables
@@ -102,6 +103,25 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.preview(ledger, 3, ["aggregation_name", "tag_id", "tag_name"])
 
 
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per equipment and data source: points, rules, interfaces and consumers affected if it fails."""
+    t = Tables(spark, data_dir)
+    return D.outage_impact(t.equipment, t.data_sources, t.tag_points, t.rule_tags, t.calc_rules,
+                           t.rule_services, t.interfaces)
+
+
+def declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's declared numbers of data sources, equipment and points against the linked ones."""
+    t = Tables(spark, data_dir)
+    return D.declared_counts(t.calc_rules, t.rule_tags, t.tag_points, t.equipment, t.data_sources)
+
+
+def cross_site_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings in which sites differ for calculation rules of the same name."""
+    t = Tables(spark, data_dir)
+    return D.cross_site_differences(t.calc_rules, t.rule_services)
+
+
 # ------------------------------------------------------------------ column-level functions
 
 def stringify(spark: SparkSession, data_dir: str) -> DataFrame:

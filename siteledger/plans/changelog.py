@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.keys import LEDGER_KEY, fill_keys as fill_key_parts
+from siteledger.functions.snapshots import record_source
 from siteledger.functions.text import normalize_cell
 from siteledger.operators import diff as D
 from siteledger.operators import snapshots as S
 from siteledger.session import new_run_dir
+from siteledger.sinks.tables import read_manifest, read_snapshot
 from siteledger.sources.tables import SNAPSHOT_TABLE, read_table
 
 log = logging.getLogger(__name__)
@@ -255,6 +257,35 @@ def field_change_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("rank", "pos").select("field", "changed_cells", "rank"))
 
 
+def audit_trail_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the daily comparison by whether their change was logged:
+    one row per changed record, with its number of changed content fields."""
+    return D.audit_trail(_daily(spark, data_dir)[2])
+
+
+def published_changes(spark: SparkSession, store: str, sites: DataFrame,
+                      pair: tuple[str, str] | None = None) -> DataFrame:
+    """What changed between two published snapshots of a store.
+
+    ``pair`` names (new, old) snapshot ids; by default the newest one is
+    compared with the one published before it. Only columns and sites that both
+    have are compared, so a site that could not be published does not look
+    deleted: it gets one row of section 'not_compared' with its id and name
+    as ``field``.
+    """
+    ids = pair or [r.snapshot_id for r in read_manifest(spark, store).orderBy(F.desc("snapshot_ts")).limit(2).collect()]
+    if len(ids) < 2:
+        raise ValueError("fewer than two published snapshots: nothing to compare")
+    published = {r.snapshot_id: set(r.site_ids) for r in read_manifest(spark, store).where(F.col("snapshot_id").isin(*ids)).collect()}
+    new_sites, old_sites = (published[i] for i in ids)
+    both, one = sorted(new_sites & old_sites), sorted(new_sites ^ old_sites)
+    new, old = (read_snapshot(spark, store, i).where(F.col("site_id").isin(both)).drop("site_id") for i in ids)
+    changes = D.changelog_rows(D.compare_frames(old, new))
+    left_out = sites.where(F.col("site_id").isin(one)).select("site_id", "site_name").distinct().select(
+        F.lit("not_compared").alias("section"), record_source(F.col("site_id"), F.col("site_name")).alias("field"))
+    return changes.unionByName(left_out, allowMissingColumns=True)
+
+
 # ------------------------------------------------------------------ history
 
 def changelog_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from urllib.parse import quote as quote_path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.snapshots import record_source
+from siteledger.functions.text import quote
 from siteledger.operators import ledgers as L
 from siteledger.operators.joins import bounded_broadcast
+from siteledger.plans.changelog import published_changes
 from siteledger.session import new_run_dir
 from siteledger.sinks.tables import (
     CSV_OPTIONS,
@@ -35,6 +38,7 @@ from siteledger.sinks.tables import (
     replace_site,
     replace_sites,
     site_table_schema,
+    write_csv_part,
 )
 from siteledger.sources.extract import (
     LandingSource,
@@ -46,6 +50,9 @@ from siteledger.sources.tables import DICTIONARIES, SITE_ENTITIES, Tables, scan_
 
 log = logging.getLogger(__name__)
 
+#: The last heading of the consolidated ledger export: the site a row comes from.
+SOURCE_HEADING = "数据来源"
+
 
 class StageFailed(RuntimeError):
     """A refresh stage failed; later stages did not run."""
@@ -190,14 +197,15 @@ def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame
     those that fail are logged and left out.
     """
     tagged = with_record_source(ledger, sites)
+    every = [r.site_id for r in sites.select("site_id").distinct().collect()]  # one row per site
     try:
-        info = publish(tagged, store)
+        info = publish(tagged, store, site_ids=every)
     except Exception as err:
         log.error("publishing all sites failed, trying each: %s", err)
         good = readable_sites(ledger, sites)
         if not good:
             raise
-        info = publish(tagged.where(F.col("site_id").isin(good)), store)
+        info = publish(tagged.where(F.col("site_id").isin(good)), store, site_ids=good)
     sid = info["snapshot_id"]
     stored = read_snapshot(spark, store, sid, schema=site_table_schema(tagged))
     per_file = (stored.select("site_id", "_metadata.file_path", "_metadata.file_size")
@@ -210,6 +218,52 @@ def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame
     return stored.select(F.lit(sid).alias("snapshot_id"), *tagged.columns)
 
 
+def refresh_and_compare(spark: SparkSession, ledger: DataFrame, sites: DataFrame, store: str) -> DataFrame:
+    """Publish a newly built calculation ledger and report what changed since
+    the one published before in ``store``.
+
+    The two are compared as published (see
+    :func:`siteledger.plans.changelog.published_changes`).
+    """
+    publish_calc_ledger(spark, ledger, sites, store)
+    return published_changes(spark, store, sites)
+
+
+def export_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame, root: str, when: str) -> str:
+    """Export a calculation ledger for its readers, under the ledger's own headings.
+
+    Below ``<root>/calc_ledger_<when>``, ``sites`` has one part per site, named by
+    its id and name, and ``all`` has the rows of every site with the site's name
+    in a last column. A part without rows still has its headings. An export
+    never replaces another one: an existing folder is an error.
+    """
+    folder = f"{root}/calc_ledger_{when}"
+    headings = {c.name: c.heading for c in L.CALC_LEDGER_SPEC.columns}
+    order = list(headings.values())
+    named = L.tag_source(ledger, sites, SOURCE_HEADING, first=False)
+    write_csv_part(L.present_columns(named, headings, [*order, SOURCE_HEADING]), f"{folder}/all")
+    for site in sites.select("site_id", "site_name").distinct().collect():  # one row per site
+        rows = ledger.where(F.col("site_id") == site.site_id)
+        label = quote_path(f"{site.site_id}_{site.site_name}", safe="")
+        write_csv_part(L.present_columns(rows, headings, order), f"{folder}/sites/{label}")
+    return folder
+
+
+def export_calc_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build and export the calculation ledger of all sites; return the
+    consolidated part as read back, under the ledger's column names."""
+    t = Tables(spark, data_dir)
+    root = root or new_run_dir(spark, "export_calc_ledger")
+    built = calc_ledger_of(t)
+    path = new_run_dir(spark, "calc_ledger")
+    built.write.partitionBy("site_id").parquet(path)  # joined once, then read for every part
+    ledger = read_site_table(spark, path, site_table_schema(built))
+    folder = export_ledger(spark, ledger, t.sites, f"{root}/exports", stamp())
+    back = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(f"{folder}/all")
+    names = {c.heading: c.name for c in L.CALC_LEDGER_SPEC.columns} | {SOURCE_HEADING: "site_name"}
+    return back.select(*[F.col(quote(heading)).alias(name) for heading, name in names.items()])
+
+
 def point_exports(spark: SparkSession, t, root: str, when: str, statuses: DataFrame | None = None):
     """Write the exported point ledger of export sites as CSV; return the
     folder, the exported rows and the export sites."""

@@ -138,7 +138,8 @@ def next_snapshot_time(spark: SparkSession, store: str,
     return now
 
 
-def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | None = None) -> dict:
+def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | None = None,
+                     site_ids: Iterable[int] = ()) -> dict:
     """Write ``df`` as a new immutable snapshot and append its manifest row.
 
     The snapshot id is the publish time as 14 digits. Publishing under an
@@ -146,6 +147,8 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
     when ``df`` has a site column; the manifest row (id, time, sorted sites
     with rows, row count) is appended only after the data is complete, so a
     failed publish leaves no visible snapshot and earlier ones untouched.
+    The manifest also lists ``site_ids``: sites whose part is complete though
+    it may have no rows.
     """
     spark = df.sparkSession
     ts = (published_at or next_snapshot_time(spark, store)).replace(microsecond=0)
@@ -158,7 +161,7 @@ def publish_snapshot(df: DataFrame, store: str, published_at: _dt.datetime | Non
         writer.parquet(snapshot_path(store, sid))
 
     stats = _observed_write(df, write)
-    row = (sid, ts, sorted(int(s) for s in (stats["sites"] or [])), int(stats["rows"]))
+    row = (sid, ts, sorted({int(s) for s in [*(stats["sites"] or []), *site_ids]}), int(stats["rows"]))
     spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{store}/{MANIFEST}")
     return {"snapshot_id": sid, "snapshot_ts": ts, "site_ids": row[2], "rows": row[3]}
@@ -211,6 +214,13 @@ def export_csv_by_site(df: DataFrame, root: str, name: str, stamp: str,
     return path, _observed_write(df, write)
 
 
+def write_csv_part(df: DataFrame, path: str, max_rows_per_file: int = SPREADSHEET_ROWS) -> None:
+    """Write ``df`` as headed CSV into a new folder; without rows, one file holds the headings."""
+    part = df if df.head(1) else df.sparkSession.createDataFrame([], df.schema).coalesce(1)
+    (part.write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", max_rows_per_file).csv(path))
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back with the options it was written with; text may hold line breaks."""
     return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)

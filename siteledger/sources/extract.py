@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.text import stringify
+from siteledger.session import new_run_dir
 from siteledger.sinks.tables import replace_site, replace_sites
 from siteledger.sources.tables import SITE_ENTITIES, read_table
 
@@ -157,6 +158,44 @@ def _extract_per_site(spark, site_rows, source, staging, entities, threads):
         return [f.result() for f in futures]
 
 
+ATTEMPT_SCHEMA = "attempt int, site_id int, site_name string, port int, status string, rows_staged bigint"
+
+
+def extract_with_retry(spark: SparkSession, sites: DataFrame, source, staging: str, attempts: int = 2,
+                       common_port: int = 3306, entities: Iterable[str] = SITE_ENTITIES,
+                       threads: int = 4) -> DataFrame:
+    """Stage all sites, then try those that failed again, up to ``attempts`` times.
+
+    A site is staged as a whole: its tables are first written beside the staging
+    area, and replace the staged ones only when all of them are complete. A
+    site that fails keeps what it had, and a retry does not touch the others.
+    Returns one row per attempt and site tried, with the site's port (or the
+    common one) and its rows over all tables. The log has each failure's reason.
+    """
+    entities = list(entities)
+    pending = _site_rows(sites)
+    report = []
+    for attempt in range(1, attempts + 1):
+        if not pending:
+            break
+        incoming = f"{new_run_dir(spark, 'incoming')}/staging"
+        # The first attempt takes every site, so one job for each entity serves all of them.
+        stage = _extract_landing if attempt == 1 and hasattr(source, "read_all") else _extract_per_site
+        statuses = stage(spark, pending, source, incoming, entities, threads)
+        failed = {site for _, site, _, status, _ in statuses if status != "ok"}
+        good = [r.site_id for r in pending if r.site_id not in failed]
+        if good:
+            for entity in entities:
+                rows = read_staged(spark, incoming, entity).where(F.col("site_id").isin(good))
+                replace_sites(rows, f"{staging}/{entity}", good)
+        for r in pending:
+            port = common_port if r.db_port is None else r.db_port
+            rows = 0 if r.site_id in failed else sum(n for _, site, _, _, n in statuses if site == r.site_id)
+            report.append((attempt, r.site_id, r.site_name, port, "failed" if r.site_id in failed else "ok", rows))
+        pending = [r for r in pending if r.site_id in failed]
+    return spark.createDataFrame(report, ATTEMPT_SCHEMA)
+
+
 def read_staged(spark: SparkSession, staging: str, entity: str) -> DataFrame:
     """A staged entity for all sites, ``site_id`` first; columns some sites
     lack read as NULL for them."""

@@ -25,6 +25,7 @@ complete, and reads the snapshots themselves from the store.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -33,22 +34,33 @@ from pyspark.sql import types as T
 
 from siteledger.operators import diff as D
 from siteledger.operators import snapshots as S
+from siteledger.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
 NAME = "snapshot_name"
+#: Pairs the snapshots of a table with their baselines: (new, old) names.
+Baselines = Callable[[DataFrame], list[tuple[str, str]]]
 OUTPUT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (
     "new_snapshot", "old_snapshot", "section", "base_name", "aggregation_name", "tag_id", "field",
     "old_value", "new_value", "updater", "update_time")])
 
 
-def write_changelogs(rows: DataFrame, catalog: DataFrame, names: list[str], output: str) -> list[str]:
-    """Compare each named snapshot with its baseline in ``catalog`` and write
-    its changelog into its own folder of ``output`` (replacing earlier output
-    for it). ``rows`` holds the snapshots' rows with a name column."""
-    pairs = (S.baselines(catalog).where(F.col("new_snapshot").isin(names))
-             .select("new_snapshot", "old_snapshot"))
-    wanted = [tuple(r) for r in pairs.collect()]  # at most one pair per named snapshot
+def nearest_baselines(snapshots: DataFrame) -> list[tuple[str, str]]:
+    """Each snapshot with its baseline among all earlier ones, whenever they arrived."""
+    pairs = S.baselines(S.catalog(snapshots)).select("new_snapshot", "old_snapshot")
+    return [tuple(r) for r in pairs.collect()]  # at most one pair per snapshot
+
+
+def arrived_baselines(snapshots: DataFrame) -> list[tuple[str, str]]:
+    """Each snapshot with its baseline among the earlier ones that had arrived before it."""
+    return S.arrival_baselines((r.snapshot_name, r.snapshot_time) for r in S.arrivals(snapshots).collect())  # one row each
+
+
+def write_changelogs(rows: DataFrame, wanted: list[tuple[str, str]], output: str) -> list[str]:
+    """Compare each (new, old) pair of snapshots and write the new one's
+    changelog into its own folder of ``output`` (replacing earlier output for
+    it). ``rows`` holds the snapshots' rows with a name column."""
     if not wanted:
         return []
     cl = D.compare(rows, wanted)
@@ -64,21 +76,23 @@ def write_changelogs(rows: DataFrame, catalog: DataFrame, names: list[str], outp
     return [p[0] for p in wanted]
 
 
-def process_batch(batch: DataFrame, batch_id: int, history: str, output: str) -> list[str]:
+def process_batch(batch: DataFrame, batch_id: int, history: str, output: str,
+                  baselines: Baselines = nearest_baselines) -> list[str]:
     """Handle one micro-batch of snapshot rows; returns the snapshots it wrote
-    changelogs for."""
+    changelogs for. ``baselines`` pairs the snapshots seen so far."""
     spark = batch.sparkSession
     names = [r[0] for r in batch.select(NAME).distinct().collect()]  # one row per snapshot
     if not names:
         return []
     batch.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
     seen = spark.read.parquet(history).drop("batch_id")
-    return write_changelogs(seen, S.catalog(seen), names, output)
+    return write_changelogs(seen, [p for p in baselines(seen) if p[0] in names], output)
 
 
 def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, output: str,
                          checkpoint: str, file_pattern: str | None = None,
-                         schema: T.StructType | None = None) -> None:
+                         schema: T.StructType | None = None,
+                         baselines: Baselines = nearest_baselines) -> None:
     """Process every snapshot file present in ``source_dir`` and stop.
 
     ``file_pattern`` restricts the files read (a glob on file names). The
@@ -97,7 +111,7 @@ def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, out
     stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = process_batch(batch, batch_id, history, output)
+        done = process_batch(batch, batch_id, history, output, baselines)
         log.info("changelog batch %s: %s", batch_id, done)
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -132,7 +146,7 @@ def run_manifest_changelog_stream(spark: SparkSession, store: str, output: str,
             alike.setdefault(tuple(c for c in new if c in old), []).append(pair)
         for columns, group in alike.items():
             parts = [stored[n].select(*columns) for n in sorted({n for p in group for n in p})]
-            done = write_changelogs(reduce(DataFrame.unionByName, parts), catalog, [p.new_snapshot for p in group], output)
+            done = write_changelogs(reduce(DataFrame.unionByName, parts), [tuple(p) for p in group], output)
             log.info("changelog batch %s: %s", batch_id, done)
 
     query = (spark.readStream.schema(MANIFEST_SCHEMA).parquet(f"{store}/{MANIFEST}")
@@ -150,13 +164,20 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output).select(*OUTPUT_SCHEMA.fieldNames())
 
 
+def _stream_table(spark: SparkSession, data_dir: str, root: str, baselines: Baselines) -> DataFrame:
+    # A file stream takes a single file only by a pattern; this one fits a file and a folder of part files.
+    table = f"{data_dir}/{{ledger_snapshots.parquet}}"
+    run_changelog_stream(spark, table, f"{root}/history", f"{root}/output", f"{root}/checkpoint", baselines=baselines)
+    return read_output(spark, f"{root}/output")
+
+
 def changelog_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the snapshot changelog stream over ``<data_dir>/ledger_snapshots.parquet``
     and return every changelog written."""
-    from siteledger.session import new_run_dir
+    return _stream_table(spark, data_dir, root or new_run_dir(spark, "changelog_stream"), nearest_baselines)
 
-    root = root or new_run_dir(spark, "changelog_stream")
-    # A file stream takes a single file only by a pattern; this one fits a file and a folder of part files.
-    table = f"{data_dir}/{{ledger_snapshots.parquet}}"
-    run_changelog_stream(spark, table, f"{root}/history", f"{root}/output", f"{root}/checkpoint")
-    return read_output(spark, f"{root}/output")
+
+def changelog_stream_late(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The same stream for snapshots that may arrive after newer ones: each is
+    compared once, with what had arrived before it, and revises no earlier changelog."""
+    return _stream_table(spark, data_dir, root or new_run_dir(spark, "changelog_stream_late"), arrived_baselines)
