@@ -106,3 +106,24 @@ def test_a_failed_publish_does_not_block_the_next(spark):
         publish_snapshot(bad, store)
     publish_snapshot(spark.createDataFrame([(1, "a")], SCHEMA), store)
     assert read_manifest(spark, store).count() == 1
+
+
+def test_ledger_export_has_headed_parts_for_every_site(spark, tmp_path):
+    from siteledger.operators.ledgers import CALC_LEDGER_SPEC
+    from siteledger.plans.refresh import export_ledger
+    from siteledger.sinks.tables import CSV_OPTIONS
+
+    names = CALC_LEDGER_SPEC.names
+    odd = ["", None, ' "a", b ', "two\nlines"] + [None] * (len(names) - 4)  # made up: what CSV could lose
+    ledger = spark.createDataFrame([(1, *odd), (1, *odd)], "site_id int, " + ", ".join(f"{n} string" for n in names))
+    sites = spark.createDataFrame([(1, "North"), (2, "South/East")], "site_id int, site_name string")
+    folder = export_ledger(spark, ledger, sites, str(tmp_path), "20260301080000")
+    headings = [c.heading for c in CALC_LEDGER_SPEC.columns]
+
+    def part(name):
+        return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(f"{folder}/{name}")
+
+    assert part("all").columns == headings + ["数据来源"]
+    assert [tuple(r) for r in part("all").collect()] == [(*odd, "North")] * 2
+    assert [tuple(r) for r in part("sites/1_North").collect()] == [tuple(odd)] * 2
+    assert part("sites/2_South%2FEast").columns == headings and part("sites/2_South%2FEast").isEmpty()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from siteledger.operators import snapshots as S
@@ -47,3 +49,15 @@ def test_consecutive_pairs(spark):
            S.consecutive_pairs(_cat(spark, ["20251201084003", "20251201084001", "20251201084002"]))
            .orderBy("new_snapshot").collect()]
     assert got == [("02", "01"), ("03", "02")]
+
+
+def test_a_late_snapshot_gets_no_newer_baseline_and_revises_none():
+    from siteledger.operators.snapshots import arrival_baselines
+
+    def at(day, hour, minute=0):
+        return dt.datetime(2026, 3, day, hour, minute)
+
+    arrived = [("a", at(1, 9)), ("c", at(3, 9)), ("late", at(2, 8, 30)), ("d", at(3, 10))]
+    assert arrival_baselines(arrived) == [("c", "a"), ("late", "a"), ("d", "late")]
+    # Both are ten minutes from 08:40: the later one is taken.
+    assert arrival_baselines([("x", at(1, 8, 30)), ("y", at(1, 8, 50)), ("z", at(2, 7))])[-1] == ("z", "y")
