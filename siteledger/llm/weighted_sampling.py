@@ -21,19 +21,34 @@ from pyspark.sql import functions as F
 from siteledger.llm import arrays
 
 SAMPLES = 128
-#: Words are hashed to so many terms.
-TERM_BITS = 15
+#: Different words of a text that are drawn for at once.
+BLOCK = 256
+#: A word's 64-bit hash is read as five numbers of so many bits, one for each table of ``_tables``.
+INDEX_BITS = (13, 13, 13, 13, 12)
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each term and sample: r, beta, log c, and the logarithm that a weight of 1 gets."""
+def _tables() -> tuple[np.ndarray, ...]:
+    """Random numbers of each sample: four tables of exponential ones and a table of uniform ones."""
     rng = np.random.default_rng(7)
-    shape = (1 << TERM_BITS, SAMPLES)
-    r, log_c = (rng.standard_gamma(2.0, shape, dtype=np.float32) for _ in range(2))
-    beta = rng.random(shape, dtype=np.float32)
-    np.log(log_c, out=log_c)
-    return r, beta, log_c, log_c - r * (1 - beta)
+    *exponential, uniform = ((1 << bits, SAMPLES) for bits in INDEX_BITS)
+    return *(rng.standard_exponential(shape, dtype=np.float32) for shape in exponential), rng.random(uniform, dtype=np.float32)
+
+
+def _draws(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each word's hash and each sample: r, beta and log c.
+
+    The sum of two exponential numbers has a gamma distribution of shape 2.
+    Every bit of the hash counts, so different words have different draws.
+    """
+    parts, shift = [], 0
+    for table, bits in zip(_tables(), INDEX_BITS):
+        parts.append(table[((words >> np.uint64(shift)) & np.uint64((1 << bits) - 1)).astype(np.int64)])
+        shift += bits
+    r, more, c, rest, beta = parts
+    r += more
+    c += rest
+    return r, beta, np.log(c, out=c)
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", fingerprint: str = "fingerprint") -> DataFrame:
@@ -46,27 +61,25 @@ def add_fingerprint(docs: DataFrame, text: str = "text", fingerprint: str = "fin
     def compute(texts: pa.Array, _: pa.RecordBatch) -> Sequence[pa.Array]:
         data, ends = arrays.buffers(texts)
         starts, stops, owned = arrays.words(data, ends, arrays.NOT_SPACE)
-        terms = (arrays.word_symbols(data, starts, stops) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-        return [pa.array([signature(terms[a:b]) for a, b in zip(owned[:-1].tolist(), owned[1:].tolist())], pa.string())]
+        hashes = arrays.word_symbols(data, starts, stops)
+        return [pa.array([signature(hashes[a:b]) for a, b in zip(owned[:-1].tolist(), owned[1:].tolist())], pa.string())]
 
     return arrays.map_texts(docs, text, f"`{fingerprint}` string", compute)
 
 
-def signature(terms: np.ndarray) -> str:
-    if not len(terms):
+def signature(words: np.ndarray) -> str:
+    """The fingerprint of a text, from the hashes of all its words."""
+    if not len(words):
         return ""
-    r, beta, log_c, once = _draws()
-    terms, counts = np.unique(terms, return_counts=True)
+    words, counts = np.unique(words, return_counts=True)
     least = np.full(SAMPLES, np.inf, np.float32)
-    for at in range(0, len(terms), 1024):
-        own, weights = terms[at:at + 1024], counts[at:at + 1024]
-        several = weights > 1
-        if not several.all():
-            np.minimum(least, once[own[~several]].min(axis=0), out=least)
-        if several.any():
-            own = own[several]
-            level = np.floor(np.log(weights[several].astype(np.float32))[:, None] / r[own] + beta[own])
-            np.minimum(least, (log_c[own] - r[own] * (level - beta[own] + 1)).min(axis=0), out=least)
+    for at in range(0, len(words), BLOCK):
+        r, beta, log_c = _draws(words[at:at + BLOCK])
+        weights = counts[at:at + BLOCK]
+        several = np.flatnonzero(weights > 1)
+        level = np.zeros_like(r)  # of a weight of 1
+        level[several] = np.floor(np.log(weights[several].astype(np.float32))[:, None] / r[several] + beta[several])
+        np.minimum(least, (log_c - r * (level - beta + 1)).min(axis=0), out=least)
     # A sample's value depends only on the word and level that gave it, so its bits stand for them.
     return (arrays.mixed(least.view(np.uint32).astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
 

@@ -27,5 +27,16 @@ def test_likeness(spark):
     assert abs(sum(errors) / len(errors)) < 0.02
 
 
+def test_likeness_of_long_texts(spark):
+    """Many different words do not make texts alike."""
+    words = lambda begin, end: " ".join(f"w{i}" for i in range(begin, end))
+    pairs = [(words(0, 40_000), words(40_000, 80_000), 0.0), (words(0, 40_000), words(20_000, 60_000), 1 / 3)]
+    frame = spark.createDataFrame(pairs, "one string, other string, jaccard double")
+    rows = add_fingerprint(add_fingerprint(frame, "one", "a"), "other", "b").select("jaccard", likeness("a", "b").alias("near")).collect()
+    near = {r.jaccard: r.near for r in rows}
+    assert near[0.0] < 0.03
+    assert abs(near[1 / 3] - 1 / 3) < 0.15
+
+
 def test_no_rows(spark):
     assert add_fingerprint(spark.createDataFrame([], "text string")).count() == 0
