@@ -7,23 +7,39 @@ enhanced suffix array: the sorted suffixes and the common prefix of neighbours.
 One scan with a stack turns it into the tree of common-prefix intervals. An
 interval is a string with all its occurrences; it is a maximal repeat if the
 bytes before them differ.
+
+An anchor inside a widespread passage can have more text around it than one
+task can hold. Strings with such an anchor are dealt out one by one, by their
+whole content. Those that are widespread themselves would still meet in one
+task; their smallest document is found by an aggregation instead.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm import arrays, repeats
 from siteledger.llm.substring_dedup import span_arrays
 
-#: Bytes of shared passages for one suffix array; a larger group of one anchor stays whole.
+#: Bytes of shared passages for one suffix array; an anchor with more is widespread.
 ARRAY_BYTES = 1 << 19
+#: Widespread anchors and strings are found in one of so many distinct pieces.
+SAMPLE = 64
+
+
+class Widespread(NamedTuple):
+    """Anchors with too much text for one suffix array; strings with such an anchor in very many pieces, and their smallest documents."""
+
+    anchors: np.ndarray
+    strings: dict[bytes, int]
 
 
 def remove_repeated_bytes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = 50,
@@ -40,35 +56,128 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", doc_id: str = "do
     sketches = repeats.anchor_sketches(docs, text, "bytes", width, sketch_bits)
     pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "bytes", width, sketches), "passages")
     firsts = repeats.distinct_pieces(pieces)
-    spans = repeats.settle(pieces, firsts, _earlier_strings(firsts, width), width)
+    spans = repeats.settle(pieces, firsts, _earlier_strings(firsts, width, widespread(pieces, width)), width)
     return arrays.map_texts(repeats.with_spans(docs, text, doc_id, spans, "__spans"), text,
                             "kept_bytes binary, n_bytes long, n_removed long, n_spans long", _keep, without=["__spans"])
 
 
-def _earlier_strings(firsts: DataFrame, width: int) -> DataFrame:
-    """Per distinct piece, the strings that also start in a smaller document."""
-    names = ["anchor", "piece", "doc", "begin", "body"]
+def _anchored(bodies: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all pieces, where each ends, the first byte of every string of ``width`` bytes, and its anchor."""
+    data, ends = arrays.buffers(bodies)
+    first = repeats.windows(ends, width)
+    return data, ends, first, repeats.anchors(arrays.byte_symbols(data), first, width, repeats.ANCHORS["bytes"][0])
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def widespread(pieces: DataFrame, width: int) -> Broadcast:
+    """Find what would overfill a task, from a sample of the distinct pieces."""
+    context = pieces.sparkSession.sparkContext
+    sample = pieces.filter(F.xxhash64("piece") % SAMPLE == 0).groupBy("piece").agg(F.first("body").alias("body")).select("body")
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "body"):
+            _, _, first, least = _anchored(part.column(0), width)
+            at = np.flatnonzero(repeats.changes(least, first))
+            size = np.diff(np.append(at, len(first))) + width - 1
+            yield pa.RecordBatch.from_arrays([pa.array(least[at].view(np.int64)), pa.array(size)], names=["anchor", "size"])
+
+    large = sample.mapInArrow(sizes, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
+    anchors = np.array([r.anchor for r in large.filter(F.col("size") * SAMPLE > ARRAY_BYTES).collect()], np.int64).view(np.uint64)
+    anchors.sort()
+    if not len(anchors):
+        return context.broadcast(Widespread(anchors, {}))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "body"):
+            data, _, first, least = _anchored(part.column(0), width)
+            raw = data.tobytes()
+            found = [raw[a:a + width] for a in first[_among(least, anchors)].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["string"])
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = sample.mapInArrow(strings, "string binary").groupBy("string").count()
+    known = {bytes(r.string) for r in counted.filter(F.col("count") * SAMPLE * width > ARRAY_BYTES).collect()}
+    if not known:
+        return context.broadcast(Widespread(anchors, {}))
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs: dict[bytes, int] = {}
+        for part in arrays.slices(batches, "body"):
+            data, ends, first, least = _anchored(part.column(1), width)
+            raw = data.tobytes()
+            at = first[_among(least, anchors)]
+            own = part.column(0).to_numpy()[np.searchsorted(ends, at, side="right") - 1]
+            for a, doc in zip(at.tolist(), own.tolist()):
+                string = raw[a:a + width]
+                if string in known:
+                    docs[string] = min(doc, docs.get(string, doc))
+        yield pa.RecordBatch.from_arrays([pa.array(list(docs), pa.binary()), pa.array(list(docs.values()), pa.int64())],
+                                         names=["string", "doc"])
+
+    least_docs = pieces.select("doc", "body").mapInArrow(smallest, "string binary, doc long").groupBy("string").agg(F.min("doc").alias("doc"))
+    return context.broadcast(Widespread(anchors, {bytes(r.string): r.doc for r in least_docs.collect()}))
+
+
+def segments(firsts: DataFrame, width: int, common: Broadcast) -> DataFrame:
+    """Cut distinct pieces into stretches of strings that can only recur under the same ``anchor``.
+
+    A row without a body says that the ``width`` bytes from ``begin`` on are
+    known to be in an earlier document.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value
         for part in arrays.slices(batches, "body"):
-            data, ends = arrays.buffers(part.column(2))
-            first = repeats.windows(ends, width)
-            least = repeats.anchors(arrays.byte_symbols(data), first, width, repeats.ANCHORS["bytes"][0])
+            data, ends, first, least = _anchored(part.column(2), width)
             at = np.flatnonzero(repeats.changes(least, first))
             if not len(at):
                 continue
-            begin = first[at]
-            stop = begin + np.diff(np.append(at, len(first))) + width - 1
-            row = np.searchsorted(ends, begin, side="right") - 1
+            begin, key = first[at], least[at]
+            count = np.diff(np.append(at, len(first)))
+            stop = begin + count + width - 1
             raw = data.tobytes()
+            single = _among(key, known.anchors)
+            settled = np.zeros(0, np.int64)
+            if single.any():
+                own = arrays.ranges(begin[single], count[single])
+                docs = part.column(1).to_numpy()[np.searchsorted(ends, own, side="right") - 1]
+                least_docs = [known.strings.get(raw[a:a + width]) for a in own.tolist()]
+                open_ = np.array([d is None for d in least_docs])
+                later = own[[d is not None and d < doc for d, doc in zip(least_docs, docs.tolist())]]
+                settled = _spaced(later, width)
+                own = own[open_]
+                begin, stop = np.concatenate([begin[~single], own]), np.concatenate([stop[~single], own + width])
+                key = np.concatenate([key[~single], arrays.rolling(arrays.byte_symbols(data), width)[own]])
+            bodies = [raw[a:b] for a, b in zip(begin.tolist(), stop.tolist())] + [None] * len(settled)
+            begin = np.concatenate([begin, settled])
+            row = np.searchsorted(ends, begin, side="right") - 1
+            # Settled strings need not meet, so they are spread.
+            key = np.concatenate([key, arrays.mixed(least[np.searchsorted(first, settled)] + settled.astype(np.uint64))])
             rows = pa.array(row)
-            bodies = pa.array([raw[a:b] for a, b in zip(begin.tolist(), stop.tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(least[at].view(np.int64)), part.column(0).take(rows),
-                                              part.column(1).take(rows), pa.array(begin - ends[row], pa.int32()), bodies],
-                                             names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
+                                              pa.array(begin - ends[row], pa.int32()), pa.array(bodies, pa.binary())],
+                                             names=["anchor", "piece", "doc", "begin", "body"])
+
+    return firsts.mapInArrow(cut, "anchor long, piece binary, doc long, begin int, body binary")
+
 
+def _spaced(begins: np.ndarray, width: int) -> np.ndarray:
+    """Fewer of the strings that begin at the given places, which still cover the same bytes."""
+    if not len(begins):
+        return begins
+    fresh = np.append(True, np.diff(begins) != 1)
+    start = np.maximum.accumulate(np.where(fresh, begins, 0))
+    return begins[((begins - start) % width == 0) | np.append(fresh[1:], True)]
+
+
+def _earlier_strings(firsts: DataFrame, width: int, common: Broadcast) -> DataFrame:
+    """Per distinct piece, the strings that also start in a smaller document."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shared in _shared_segments(batches):
+        for shared in _shared_segments(batches, width):
             found = shared.whole
             for i, begin, end in zip(*(x.tolist() for x in _repeats_of_earlier(shared.bodies, np.array(shared.docs), width))):
                 found += [(piece, base + begin, base + end) for piece, base in shared.places[i]]
@@ -77,8 +186,7 @@ def _earlier_strings(firsts: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())],
                                                  names=["piece", "begin", "end"])
 
-    parts = firsts.mapInArrow(segments, "anchor long, piece binary, doc long, begin int, body binary")
-    dealt = parts.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = segments(firsts, width, common).repartition("anchor").sortWithinPartitions("anchor")
     return (dealt.mapInArrow(search, "piece binary, begin int, end int").groupBy("piece")
             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
@@ -111,7 +219,7 @@ class Shared:
             self.size += sum(map(len, first))
 
 
-def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Shared]:
+def _shared_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shared]:
     """Whole groups of rows with one anchor, joined up to ``ARRAY_BYTES``; a row alone shares nothing."""
     held, group, anchor = Shared(), [], None
     for batch in batches:
@@ -119,11 +227,14 @@ def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Shared]:
             if own != anchor:
                 if len(group) > 1:
                     held.add(group)
-                    if held.size + len(held.whole) > ARRAY_BYTES:
-                        yield held
-                        held = Shared()
+                if held.size + len(held.whole) > ARRAY_BYTES:
+                    yield held
+                    held = Shared()
                 group, anchor = [], own
-            group.append(row)
+            if row[3] is None:
+                held.whole.append((row[0], row[2], row[2] + width))
+            else:
+                group.append(row)
     if len(group) > 1:
         held.add(group)
     yield held

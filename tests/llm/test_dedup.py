@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
+from siteledger.llm import suffix_dedup
 from siteledger.llm.substring_dedup import remove_repeated_passages
 from siteledger.llm.suffix_dedup import remove_repeated_bytes
 
@@ -48,6 +52,25 @@ def test_repeated_bytes(odd_docs):
         assert bytes(r.kept_bytes) == bytes(b for b, g in zip(own, mask) if not g)
 
 
+def test_widespread_bytes(spark, odd_docs, monkeypatch):
+    """Strings of widespread anchors are dealt out by content, with the same result."""
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 1)
+    for limit in (0, 300):
+        monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", limit)
+        test_repeated_bytes(odd_docs)
+
+
+def test_widespread_passage_is_dealt_out(spark):
+    """A line in many texts that differ around it does not bring them all to one suffix array."""
+    rng = random.Random(3)
+    line = "This made-up notice stands in every text of this test, whatever else the text says."
+    rows = [(i, i.to_bytes(16, "big"), f"{rng.getrandbits(100):030x}{line}{rng.getrandbits(100):030x}".encode()) for i in range(20_000)]
+    pieces = spark.createDataFrame(rows, "doc long, piece binary, body binary")
+    found = suffix_dedup.segments(pieces.select("piece", "doc", "body"), 50, suffix_dedup.widespread(pieces, 50))
+    largest = found.groupBy("anchor").agg(F.sum(F.length("body")).alias("size")).agg(F.max("size")).first()[0]
+    assert largest < 2 * suffix_dedup.ARRAY_BYTES
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(none, sketch_bits=16).count() == 0
