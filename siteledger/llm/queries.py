@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm import quality
+from siteledger.llm import quality, whitening
 from siteledger.llm.decontamination import benchmark_matches
 from siteledger.llm.sentencepiece_codec import decode, encode
 from siteledger.llm.sharding import assign_shards
@@ -98,3 +98,13 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (benchmark_matches(texts(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), width=10)
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 main components, scaled to variance 1."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit(rows, components=16)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
