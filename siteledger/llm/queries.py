@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm import quality, whitening
+from siteledger.llm import personal_data, quality, whitening
 from siteledger.llm.decontamination import benchmark_matches
 from siteledger.llm.sentencepiece_codec import decode, encode
 from siteledger.llm.sharding import assign_shards
@@ -108,3 +108,16 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document has personal data: counts of what the patterns find, and all spans."""
+    docs = texts(spark, sf_dir)
+    rows = personal_data.find_personal_data(docs, personal_data.fit(docs)).select("doc_id", "found")
+    base = F.filter("found", lambda s: s.pattern)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return rows.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
