@@ -46,3 +46,10 @@ def collapsed(col: str) -> Column:
     listed = f"CASE WHEN {has_null} = 1 THEN concat(array(CAST(NULL AS STRING)), {values}) ELSE {values} END"
     return F.expr(f"CASE WHEN size({values}) + {has_null} <= 1 THEN try_element_at({values}, 1) "
                   f"ELSE to_json({listed}) END")
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """A 128-bit digest of the columns' texts that keeps nulls and the ends of texts apart."""
+    texts = [F.col("`" + c.replace("`", "``") + "`").cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(F.lit(""), *parts).cast("binary")))

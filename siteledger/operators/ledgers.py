@@ -274,15 +274,17 @@ def calc_ledger_joined(links: DataFrame, points: DataFrame, sources: DataFrame,
 def calc_ledger(links: DataFrame, points: DataFrame, sources: DataFrame, rules: DataFrame,
                 attributes: DataFrame, equipment: DataFrame, workshops: DataFrame,
                 services: DataFrame, interfaces: DataFrame, spec: LedgerSpec = CALC_LEDGER_SPEC,
-                threshold: int | None = None) -> DataFrame:
+                threshold: int | None = None, lead: Sequence[str] = ("c__site_id AS site_id",)) -> DataFrame:
     """The calculation ledger of every site: ``site_id`` and the spec's text columns.
 
+    ``lead`` can name other joined columns to put in front of the text columns.
+
     One row per link and combination of matches; links whose point or rule is
     missing keep NULLs; points and rules without a link are absent.
     """
     joined = calc_ledger_joined(links, points, sources, rules, attributes, equipment, workshops,
                                 services, interfaces, spec, threshold)
-    return _text_select(joined, spec, ["c__site_id AS site_id"])
+    return _text_select(joined, spec, lead)
 
 
 # Which joined column is non-NULL exactly when each lookup matched (ids are

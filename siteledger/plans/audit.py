@@ -9,7 +9,9 @@ from siteledger.functions import snapshots as SF
 from siteledger.functions.text import sanitized_names, stringify as text_of
 from siteledger.operators import audit as A
 from siteledger.operators import dependencies as D
+from siteledger.operators import hierarchy
 from siteledger.operators import ledgers as L
+from siteledger.operators import suggestions
 from siteledger.plans.ledgers import build_calc_ledger
 from siteledger.sources.tables import SITE_ENTITIES, Tables
 
@@ -152,3 +154,16 @@ def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("site_id", label.alias("table_label"),
                     SF.site_from_label(label).alias("recovered_site"),
                     SF.sheet_label(F.col("site_id"), F.col("site_name")).alias("sheet_label"))
+
+
+def attribute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business attribute with the rules and points of it and of all attributes below it."""
+    t = Tables(spark, data_dir)
+    return hierarchy.attribute_rollup(t.business_attributes, t.calc_rules, t.rule_tags, t.tag_points)
+
+
+def suggest_names(spark: SparkSession, data_dir: str, distance: int = 2) -> DataFrame:
+    """Names without a dictionary entry, each with the nearest entries within an edit distance."""
+    t = Tables(spark, data_dir)
+    unmatched = A.unmatched_dictionary_names(t.calc_rules, t.business_attributes, t.equipment, t.workshop_codes)
+    return suggestions.suggest_names(unmatched, t.business_attributes, t.workshop_codes, distance)

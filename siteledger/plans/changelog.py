@@ -14,11 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.keys import LEDGER_KEY, fill_keys as fill_key_parts
+from siteledger.functions.keys import LEDGER_KEY, SNAPSHOT_COLUMNS, fill_keys as fill_key_parts
 from siteledger.functions.snapshots import record_source
 from siteledger.functions.text import normalize_cell
 from siteledger.operators import diff as D
 from siteledger.operators import snapshots as S
+from siteledger.operators.field_sets import field_sets
+from siteledger.operators.record_keys import record_keys as smallest_keys
 from siteledger.session import new_run_dir
 from siteledger.sinks.tables import read_manifest, read_snapshot
 from siteledger.sources.tables import SNAPSHOT_TABLE, read_table
@@ -263,27 +265,41 @@ def audit_trail_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.audit_trail(_daily(spark, data_dir)[2])
 
 
+def compare_published(spark: SparkSession, store: str, new: str, old: str) -> tuple[D.Changelog, list[int]]:
+    """Compare two published snapshots over the columns and sites that both have.
+
+    A site that could not be published does not look deleted: the sites that
+    only one snapshot has are returned beside the changelog.
+    """
+    published = {r.snapshot_id: set(r.site_ids) for r in read_manifest(spark, store).where(F.col("snapshot_id").isin(new, old)).collect()}
+    both = sorted(published[new] & published[old])
+    after, before = (read_snapshot(spark, store, i).where(F.col("site_id").isin(both)).drop("site_id") for i in (new, old))
+    return D.compare_frames(before, after, old_name=old, new_name=new), sorted(published[new] ^ published[old])
+
+
 def published_changes(spark: SparkSession, store: str, sites: DataFrame,
                       pair: tuple[str, str] | None = None) -> DataFrame:
     """What changed between two published snapshots of a store.
 
     ``pair`` names (new, old) snapshot ids; by default the newest one is
-    compared with the one published before it. Only columns and sites that both
-    have are compared, so a site that could not be published does not look
-    deleted: it gets one row of section 'not_compared' with its id and name
-    as ``field``.
+    compared with the one published before it. Sites that only one of them has
+    get one row of section 'not_compared' with their id and name as ``field``.
     """
     ids = pair or [r.snapshot_id for r in read_manifest(spark, store).orderBy(F.desc("snapshot_ts")).limit(2).collect()]
     if len(ids) < 2:
         raise ValueError("fewer than two published snapshots: nothing to compare")
-    published = {r.snapshot_id: set(r.site_ids) for r in read_manifest(spark, store).where(F.col("snapshot_id").isin(*ids)).collect()}
-    new_sites, old_sites = (published[i] for i in ids)
-    both, one = sorted(new_sites & old_sites), sorted(new_sites ^ old_sites)
-    new, old = (read_snapshot(spark, store, i).where(F.col("site_id").isin(both)).drop("site_id") for i in ids)
-    changes = D.changelog_rows(D.compare_frames(old, new))
+    changes, one = compare_published(spark, store, *ids)
     left_out = sites.where(F.col("site_id").isin(one)).select("site_id", "site_name").distinct().select(
         F.lit("not_compared").alias("section"), record_source(F.col("site_id"), F.col("site_name")).alias("field"))
-    return changes.unionByName(left_out, allowMissingColumns=True)
+    return D.changelog_rows(changes).unionByName(left_out, allowMissingColumns=True)
+
+
+def published_baseline(spark: SparkSession, store: str, snapshot: str) -> str | None:
+    """The snapshot that a published one is compared with: of those before it,
+    the nearest to 08:40 on the previous day."""
+    published = read_manifest(spark, store).select(F.col("snapshot_id").alias("snapshot_name"), F.col("snapshot_ts").alias("snapshot_time"))
+    found = S.baselines(published).where(F.col("new_snapshot") == snapshot).first()
+    return found.old_snapshot if found else None
 
 
 # ------------------------------------------------------------------ history
@@ -302,3 +318,21 @@ def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     from siteledger.operators.history import record_versions as versions
 
     return versions(_snapshots(spark, data_dir))
+
+
+def valid_rows(snapshots: DataFrame) -> DataFrame:
+    """The rows of all snapshots whose name has a valid time."""
+    return snapshots.join(F.broadcast(S.valid(S.catalog(snapshots)).select("snapshot_name")), "snapshot_name", "left_semi")
+
+
+def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of ledger columns that identifies the records of all valid snapshots."""
+    rows = valid_rows(_snapshots(spark, data_dir))
+    return smallest_keys(rows, "snapshot_name", [c for c in rows.columns if c not in SNAPSHOT_COLUMNS])
+
+
+def fields_changed_together(spark: SparkSession, data_dir: str, least: float = 0.01) -> DataFrame:
+    """Sets of fields that change together between consecutive valid snapshots."""
+    rows = _snapshots(spark, data_dir)
+    changes = D.compare(rows, S.consecutive_pairs(S.catalog(rows))).changed
+    return field_sets(changes.groupBy(*D.PAIR, *LEDGER_KEY).agg(F.collect_set("field").alias("fields")), "fields", least)

@@ -25,12 +25,20 @@ from siteledger.functions.snapshots import record_source
 from siteledger.functions.text import quote
 from siteledger.operators import ledgers as L
 from siteledger.operators.joins import bounded_broadcast
-from siteledger.plans.changelog import published_changes
+from siteledger.plans.changelog import (
+    compare_published,
+    published_baseline,
+    published_changes,
+    read_sections,
+    section_frame,
+    write_sections,
+)
 from siteledger.session import new_run_dir
 from siteledger.sinks.tables import (
     CSV_OPTIONS,
     RECORD_SOURCE,
     export_csv_by_site,
+    next_snapshot_time,
     publish_snapshot as publish,
     read_manifest,
     read_site_table,
@@ -190,8 +198,9 @@ def readable_sites(ledger: DataFrame, sites: DataFrame) -> list[int]:
     return good
 
 
-def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame, store: str) -> DataFrame:
-    """Publish the ledger of all sites and return the stored rows.
+def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame, store: str,
+                        published_at: _dt.datetime | None = None) -> DataFrame:
+    """Publish the ledger of all sites (now, or under a given time) and return the stored rows.
 
     If it cannot be computed as a whole, the sites are tried one by one, and
     those that fail are logged and left out.
@@ -199,13 +208,13 @@ def publish_calc_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame
     tagged = with_record_source(ledger, sites)
     every = [r.site_id for r in sites.select("site_id").distinct().collect()]  # one row per site
     try:
-        info = publish(tagged, store, site_ids=every)
+        info = publish(tagged, store, published_at, site_ids=every)
     except Exception as err:
         log.error("publishing all sites failed, trying each: %s", err)
         good = readable_sites(ledger, sites)
         if not good:
             raise
-        info = publish(tagged.where(F.col("site_id").isin(good)), store, site_ids=good)
+        info = publish(tagged.where(F.col("site_id").isin(good)), store, next_snapshot_time(spark, store, published_at), site_ids=good)
     sid = info["snapshot_id"]
     stored = read_snapshot(spark, store, sid, schema=site_table_schema(tagged))
     per_file = (stored.select("site_id", "_metadata.file_path", "_metadata.file_size")
@@ -229,6 +238,31 @@ def refresh_and_compare(spark: SparkSession, ledger: DataFrame, sites: DataFrame
     return published_changes(spark, store, sites)
 
 
+def daily_run(spark: SparkSession, ledger: DataFrame, sites: DataFrame, root: str,
+              published_at: _dt.datetime | None = None) -> DataFrame | None:
+    """The day's job: publish the calculation ledger, and report what changed
+    since the one published nearest 08:40 the day before.
+
+    Ledgers are published in ``<root>/snapshots``, each later than those before. The sections and their row
+    counts are written to ``<root>/changelog/<snapshot>``. Returns the changes
+    as written, led by the two snapshots; None if there is nothing to compare with.
+    """
+    store = f"{root}/snapshots"
+    publish_calc_ledger(spark, ledger, sites, store, published_at)
+    new = read_manifest(spark, store).orderBy(F.desc("snapshot_ts")).first().snapshot_id
+    old = published_baseline(spark, store, new)
+    if old is None:
+        return None
+    changes, left_out = compare_published(spark, store, new, old)
+    if left_out:
+        log.warning("sites %s are not in both snapshots and were not compared", left_out)
+    for r in write_sections(changes, f"{root}/changelog", new).collect():
+        log.info("changes from %s to %s: %s %s rows", old, new, r.section, r.rows)
+    rows = read_sections(spark, f"{root}/changelog/{new}", section_frame(changes).schema)
+    return rows.select(F.lit(new).alias("new_snapshot"), F.lit(old).alias("old_snapshot"), "section", *changes.keys,
+                       "field", "old_value", "new_value", "updater", "update_time")
+
+
 def export_ledger(spark: SparkSession, ledger: DataFrame, sites: DataFrame, root: str, when: str) -> str:
     """Export a calculation ledger for its readers, under the ledger's own headings.
 

@@ -13,7 +13,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the joins and aggregations of this library: AQE
 # re-plans joins from runtime sizes (turning small shuffled sides into
@@ -77,3 +77,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     return f"{shared_root(spark)}/siteledger/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write a table to a new run folder of ``job`` and read it back, which cuts its lineage."""
+    path = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
