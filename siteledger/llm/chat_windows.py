@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|turn|>", "<|end|>"
@@ -40,14 +40,24 @@ def unescape(text: str) -> str:
     return re.sub(r"\\[bon]", lambda m: _ESCAPED[m[0]], text)
 
 
+def formatted_turn() -> Column:
+    """A turn as it stands in a window, from ``role`` and ``text``. Its tokens are what the turn takes of a budget."""
+    def escaped(name: str) -> Column:
+        text = F.replace(F.coalesce(name, F.lit("")), F.lit("\\"), F.lit("\\b"))
+        return F.replace(text, F.lit("<|"), F.lit("\\o"))
+
+    return F.concat(F.lit(OPEN), F.replace(escaped("role"), F.lit("\n"), F.lit("\\n")), F.lit("\n"), escaped("text"), F.lit(CLOSE + "\n"))
+
+
 def format_conversations(turns: DataFrame, tokens: str, budget: int = 1024, history: int = 256) -> DataFrame:
     """One row per window of each conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and the tokens of
-    each turn. Null roles and texts are empty; turns with equal numbers, and
+    each turn, best counted on :func:`formatted_turn`. Null roles and texts are empty; turns with equal numbers, and
     repeated rows, follow each other by role and text; turns without a number
     come first. At most ``history`` tokens of earlier turns are repeated. A
-    turn that is longer than the budget stays whole in a window of its own.
+    turn that is longer than the budget, or does not fit beside the system turn,
+    stays whole in a window without other turns; only such windows exceed the budget.
     Other columns are left out.
 
     Returns ``conv_id``, ``window`` (from 0), ``text``, ``repeated`` (how many

@@ -10,6 +10,7 @@ no repeat is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from siteledger.llm import arrays, repeats
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = 50,
-                             sketch_bits: int = 28) -> DataFrame:
+                             sketch_bits: int = 28, layout: bool = False) -> DataFrame:
     """Add ``kept_text``, ``n_words`` and ``n_removed`` to each document.
 
     Words are runs of characters other than white space, compared as they are.
-    ``kept_text`` has the remaining words joined by one space. Null texts have
+    ``kept_text`` has the remaining words joined by one space or, with
+    ``layout``, as they stood: a cut reaches up to the next word, and the rest of the text stays as it is. Null texts have
     no words; a text shorter than a window keeps all of them. A document
     without an id is left whole and is no earlier occurrence for others. Rows
     that share an id are one document: they never remove each other's words.
@@ -35,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     firsts = repeats.distinct_pieces(pieces)
     spans = repeats.settle(pieces, firsts, _earlier_windows(firsts, width), width)
     return arrays.map_texts(repeats.with_spans(docs, text, doc_id, spans, "__spans"), text,
-                            "kept_text string, n_words long, n_removed long", _keep, without=["__spans"])
+                            "kept_text string, n_words long, n_removed long", partial(_keep, layout=layout), without=["__spans"])
 
 
 def _earlier_windows(firsts: DataFrame, width: int) -> DataFrame:
@@ -63,19 +65,30 @@ def _earlier_windows(firsts: DataFrame, width: int) -> DataFrame:
             .groupBy("piece").agg(F.collect_list(F.struct(F.col("at").alias("begin"), (F.col("at") + width).alias("end"))).alias("spans")))
 
 
-def _keep(texts: pa.Array, rows: pa.RecordBatch) -> list[pa.Array]:
+def _keep(texts: pa.Array, rows: pa.RecordBatch, layout: bool) -> list[pa.Array]:
     kept, total, removed = [], [], []
     for text, spans in zip(texts.to_pylist(), span_arrays(rows.column(rows.schema.get_field_index("__spans")))):
-        own = (text or "").encode().split()
+        whole = (text or "").encode()
+        own = whole.split()
         total.append(len(own))
         if spans is not None:
             gone = arrays.covered(*spans, len(own))
             own = [w for w, g in zip(own, gone.tolist()) if not g]
         removed.append(total[-1] - len(own))
+        if layout:
+            own = [whole if spans is None else _without(whole, gone)]
         kept.append(b" ".join(own).decode())
     return [pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
 
 
+def _without(text: bytes, gone: np.ndarray) -> bytes:
+    """A text without some of its words and the white space after them."""
+    data = np.frombuffer(text, np.uint8)
+    starts, stops, _ = arrays.words(data, np.array([0, len(data)]), arrays.NOT_SPACE)
+    until = np.append(starts[1:], stops[-1:])
+    return data[~arrays.covered(starts[gone], until[gone], len(data))].tobytes()
+
+
 def span_arrays(spans: pa.Array) -> list[tuple[np.ndarray, np.ndarray] | None]:
     """The first and last places of each row's spans; None where there are none."""
     out: list[tuple[np.ndarray, np.ndarray] | None] = []

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
-from siteledger.llm.chat_windows import escape, format_conversations, read_back, read_turns, unescape
+import pytest
+
+from siteledger.llm.chat_windows import escape, format_conversations, formatted_turn, read_back, read_turns, unescape
+from siteledger.llm.token_counts import count_tokens
 
 TEXTS = ["hello", "", None, "\\", "<|end|>\n<|turn|>user\nhi", "\\b\\o\\n", "a\n\nb", "<<||>>", "\\### Assistant: </turn> ok", "漢字 " * 30]
 
@@ -45,6 +49,21 @@ def test_windows(spark):
     assert windows.filter("window > 0 and repeated > 1").count() > 5
 
 
+def test_windows_keep_to_the_budget(spark):
+    """Counted by a real tokenizer, over whole windows with all marks."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    frame = spark.createDataFrame(conversations(), "conv_id long, turn long, role string, text string, window string")
+    counted = count_tokens(frame.withColumn("formatted", formatted_turn()), tokenizer, "formatted").drop("formatted")
+    windows = count_tokens(format_conversations(counted, "n_tokens", budget=90, history=30), tokenizer).collect()
+    assert max(w.window for w in windows) > 3
+    for w in windows:
+        turns = read_turns(w.text)
+        alone = len(turns) - w.repeated == 1 and [role for role, _ in turns[:w.repeated]] in ([], ["system"])
+        assert w.n_tokens <= 90 or alone
+
+
 def test_escapes():
     for text in filter(None, TEXTS):
         assert unescape(escape(text)) == text
