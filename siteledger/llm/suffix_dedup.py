@@ -9,9 +9,10 @@ interval is a string with all its occurrences; it is a maximal repeat if the
 bytes before them differ.
 
 An anchor inside a widespread passage can have more text around it than one
-task can hold. Strings with such an anchor are dealt out one by one, by their
-whole content. Those that are widespread themselves would still meet in one
-task; their smallest document is found by an aggregation instead.
+task can hold. Strings with such an anchor are dealt out by a longer anchor and,
+where that is widespread too, one by one, by their whole content. Those that are
+widespread themselves would still meet in one task; their smallest document is
+found by an aggregation instead.
 """
 
 from __future__ import annotations
@@ -36,9 +37,11 @@ SAMPLE = 64
 
 
 class Widespread(NamedTuple):
-    """Anchors with too much text for one suffix array; strings with such an anchor in very many pieces, and their smallest documents."""
+    """Anchors with too much text for one suffix array, longer ones among their strings of which the same
+    holds, and strings with such an anchor in very many pieces, with their smallest documents."""
 
     anchors: np.ndarray
+    longer: np.ndarray
     strings: dict[bytes, int]
 
 
@@ -68,6 +71,15 @@ def _anchored(bodies: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return data, ends, first, repeats.anchors(arrays.byte_symbols(data), first, width, repeats.ANCHORS["bytes"][0])
 
 
+def _dealt(data: np.ndarray, first: np.ndarray, least: np.ndarray, width: int, common: Widespread) -> tuple[np.ndarray, np.ndarray]:
+    """What each string is dealt out by, its anchor or a longer one, and whether that is widespread as well."""
+    wide = _among(least, common.anchors)
+    if not wide.any():
+        return least, wide
+    longer = repeats.anchors(arrays.byte_symbols(data, 2), first, width, repeats.ANCHORS["bytes"][1])
+    return np.where(wide, longer, least), wide & _among(longer, common.longer)
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values are in a sorted array."""
     if not len(known):
@@ -80,37 +92,46 @@ def widespread(pieces: DataFrame, width: int) -> Broadcast:
     context = pieces.sparkSession.sparkContext
     sample = pieces.filter(F.xxhash64("piece") % SAMPLE == 0).groupBy("piece").agg(F.first("body").alias("body")).select("body")
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches, "body"):
-            _, _, first, least = _anchored(part.column(0), width)
-            at = np.flatnonzero(repeats.changes(least, first))
-            size = np.diff(np.append(at, len(first))) + width - 1
-            yield pa.RecordBatch.from_arrays([pa.array(least[at].view(np.int64)), pa.array(size)], names=["anchor", "size"])
-
-    large = sample.mapInArrow(sizes, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
-    anchors = np.array([r.anchor for r in large.filter(F.col("size") * SAMPLE > ARRAY_BYTES).collect()], np.int64).view(np.uint64)
-    anchors.sort()
-    if not len(anchors):
-        return context.broadcast(Widespread(anchors, {}))
+    def large(known: Widespread) -> np.ndarray:
+        """What has too much text among the strings whose anchors are known to be widespread, or all at first."""
+        def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in arrays.slices(batches, "body"):
+                data, _, first, least = _anchored(part.column(0), width)
+                among = _among(least, known.anchors) if len(known.anchors) else np.ones(len(first), dtype=bool)
+                key, _ = _dealt(data, first, least, width, known)
+                at = np.flatnonzero(repeats.changes(key, first))
+                size = np.diff(np.append(at, len(first))) + width - 1
+                yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)[among[at]]), pa.array(size[among[at]])], names=["anchor", "size"])
+
+        total = sample.mapInArrow(sizes, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
+        found = np.array([r.anchor for r in total.filter(F.col("size") * SAMPLE > ARRAY_BYTES).collect()], np.int64).view(np.uint64)
+        found.sort()
+        return found
+
+    none = np.zeros(0, np.uint64)
+    anchors = large(Widespread(none, none, {}))
+    known_anchors = Widespread(anchors, large(Widespread(anchors, none, {})) if len(anchors) else none, {})
+    if not len(known_anchors.longer):
+        return context.broadcast(known_anchors)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "body"):
             data, _, first, least = _anchored(part.column(0), width)
             raw = data.tobytes()
-            found = [raw[a:a + width] for a in first[_among(least, anchors)].tolist()]
+            found = [raw[a:a + width] for a in first[_dealt(data, first, least, width, known_anchors)[1]].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["string"])
 
     counted = sample.mapInArrow(strings, "string binary").groupBy("string").count()
     known = {bytes(r.string) for r in counted.filter(F.col("count") * SAMPLE * width > ARRAY_BYTES).collect()}
     if not known:
-        return context.broadcast(Widespread(anchors, {}))
+        return context.broadcast(known_anchors)
 
     def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs: dict[bytes, int] = {}
         for part in arrays.slices(batches, "body"):
             data, ends, first, least = _anchored(part.column(1), width)
             raw = data.tobytes()
-            at = first[_among(least, anchors)]
+            at = first[_dealt(data, first, least, width, known_anchors)[1]]
             own = part.column(0).to_numpy()[np.searchsorted(ends, at, side="right") - 1]
             for a, doc in zip(at.tolist(), own.tolist()):
                 string = raw[a:a + width]
@@ -120,7 +141,7 @@ def widespread(pieces: DataFrame, width: int) -> Broadcast:
                                          names=["string", "doc"])
 
     least_docs = pieces.select("doc", "body").mapInArrow(smallest, "string binary, doc long").groupBy("string").agg(F.min("doc").alias("doc"))
-    return context.broadcast(Widespread(anchors, {bytes(r.string): r.doc for r in least_docs.collect()}))
+    return context.broadcast(known_anchors._replace(strings={bytes(r.string): r.doc for r in least_docs.collect()}))
 
 
 def segments(firsts: DataFrame, width: int, common: Broadcast) -> DataFrame:
@@ -133,14 +154,14 @@ def segments(firsts: DataFrame, width: int, common: Broadcast) -> DataFrame:
         known = common.value
         for part in arrays.slices(batches, "body"):
             data, ends, first, least = _anchored(part.column(2), width)
-            at = np.flatnonzero(repeats.changes(least, first))
+            dealt, single = _dealt(data, first, least, width, known)
+            at = np.flatnonzero(repeats.changes(dealt, first))
             if not len(at):
                 continue
-            begin, key = first[at], least[at]
+            begin, key, single = first[at], dealt[at], single[at]
             count = np.diff(np.append(at, len(first)))
             stop = begin + count + width - 1
             raw = data.tobytes()
-            single = _among(key, known.anchors)
             settled = np.zeros(0, np.int64)
             if single.any():
                 own = arrays.ranges(begin[single], count[single])
