@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.keys import LEDGER_KEY, SNAPSHOT_COLUMNS, UNKNOWN, collapsed, fill_keys
+from siteledger.functions.keys import LEDGER_KEY, SNAPSHOT_COLUMNS, UNKNOWN, collapsed, content_digest, fill_keys
 from siteledger.functions.text import quote
 
 NAME = "snapshot_name"
@@ -90,6 +90,19 @@ def _grouped(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     return single.unionByName(multi)
 
 
+def _both_sides(rows: DataFrame, p: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per pair and key, with what the new (``n``) and the old snapshot (``o``) have for it, or NULL.
+
+    The groups of all snapshots are computed once and dealt to the sides of
+    their pairs, where a key has one group at most on each side.
+    """
+    sides = p.select(*PAIR, F.inline(F.array(*(F.struct(F.col(name).alias(NAME), F.lit(i == 0).alias("_new")) for i, name in enumerate(PAIR)))))
+    dealt = _grouped(rows, keys, columns).join(F.broadcast(sides), NAME)
+    held = F.struct("_rows", "_attr", *(F.col(quote(c)) for c in columns))
+    return dealt.groupBy(*PAIR, *keys).agg(F.first(F.when(F.col("_new"), held), ignorenulls=True).alias("n"),
+                                           F.first(F.when(~F.col("_new"), held), ignorenulls=True).alias("o"))
+
+
 def compare(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
             columns: Sequence[str] | None = None, sentinel: str = UNKNOWN,
             name_col: str = NAME) -> Changelog:
@@ -115,28 +128,19 @@ def compare(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
     if isinstance(pairs, DataFrame):
         wanted = p.select(F.explode(F.array(*PAIR)).alias(NAME)).distinct()
         rows = rows.join(F.broadcast(wanted), NAME, "left_semi")
-    g = _grouped(rows, keys, columns)
-
-    new_g = g.join(p, g[NAME] == p["new_snapshot"]).drop(NAME)
-    old_g = g.join(p, g[NAME] == p["old_snapshot"]).drop(NAME)
     on = list(PAIR) + list(keys)
 
-    n = new_g.selectExpr(*on, "_attr", *[f"{quote(c)} AS {quote('n_' + c)}" for c in columns])
-    o = old_g.selectExpr(*on, *[f"{quote(c)} AS {quote('o_' + c)}" for c in columns])
-    both = n.join(o, on, "inner")
-    cells = ", ".join(f"struct({_lit(c)} AS field, {quote('o_' + c)} AS old_value, "
-                      f"{quote('n_' + c)} AS new_value)" for c in columns)
-    changed = (both.select(*on, "_attr", F.expr(
+    both = _both_sides(rows, p, keys, columns).where("n IS NOT NULL AND o IS NOT NULL")
+    cells = ", ".join(f"struct({_lit(c)} AS field, o.{quote(c)} AS old_value, n.{quote(c)} AS new_value)" for c in columns)
+    changed = (both.select(*on, F.col("n._attr").alias("_attr"), F.expr(
         f"filter(array({cells}), x -> NOT (x.old_value <=> x.new_value))").alias("cells"))
         .select(*on, F.inline("cells"), F.col("_attr.u").alias("updater"),
                 F.col("_attr.t").alias("update_time")))
 
     new_rows = rows.join(p, rows[NAME] == p["new_snapshot"]).drop(NAME)
     old_rows = rows.join(p, rows[NAME] == p["old_snapshot"]).drop(NAME)
-    old_keys = old_g.select(*on)
-    new_keys = new_g.select(*on)
-    added = new_rows.join(old_keys, on, "left_anti")
-    removed = old_rows.join(new_keys, on, "left_anti")
+    added = new_rows.join(old_rows.select(*on), on, "left_anti")
+    removed = old_rows.join(new_rows.select(*on), on, "left_anti")
     return Changelog(added, removed, changed, keys, columns)
 
 
@@ -169,8 +173,8 @@ def ordered_changelog(rows: DataFrame, columns: Sequence[str], keys: Sequence[st
 
 def change_counts(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
                   columns: Sequence[str] | None = None, sentinel: str = UNKNOWN) -> DataFrame:
-    """Per pair: added rows, removed rows and changed cells, from one full
-    outer join of the per-key groups (no row-level output is built)."""
+    """Per pair: added rows, removed rows and changed cells, without building
+    any row-level output."""
     keys = tuple(keys)
     rows = snapshots
     if columns is None:
@@ -179,20 +183,12 @@ def change_counts(snapshots: DataFrame, pairs, keys: Sequence[str] = LEDGER_KEY,
         rows = rows.where(F.col(NAME).isin(sorted({n for pair in pairs for n in pair})))
     rows = fill_keys(rows, keys, sentinel)
     p = F.broadcast(_pairs_frame(rows.sparkSession, pairs))
-    g = _grouped(rows, keys, columns)
-    on = list(PAIR) + list(keys)
-    n = (g.join(p, g[NAME] == p["new_snapshot"])
-         .selectExpr(*on, "_rows AS n_rows", *[f"{quote(c)} AS {quote('n_' + c)}" for c in columns]))
-    o = (g.join(p, g[NAME] == p["old_snapshot"])
-         .selectExpr(*on, "_rows AS o_rows", *[f"{quote(c)} AS {quote('o_' + c)}" for c in columns]))
-    j = n.join(o, on, "full")
-    diff_cells = F.expr(" + ".join(
-        f"CAST(NOT ({quote('o_' + c)} <=> {quote('n_' + c)}) AS BIGINT)" for c in columns))
-    both = F.col("n_rows").isNotNull() & F.col("o_rows").isNotNull()
+    j = _both_sides(rows, p, keys, columns)
+    diff_cells = F.expr(" + ".join(f"CAST(NOT (o.{quote(c)} <=> n.{quote(c)}) AS BIGINT)" for c in columns))
     counts = j.groupBy(*PAIR).agg(
-        F.sum(F.when(F.col("o_rows").isNull(), F.col("n_rows")).otherwise(0)).alias("added"),
-        F.sum(F.when(F.col("n_rows").isNull(), F.col("o_rows")).otherwise(0)).alias("removed"),
-        F.sum(F.when(both, diff_cells).otherwise(0)).alias("changed_cells"))
+        F.sum(F.when(F.col("o").isNull(), F.col("n._rows")).otherwise(0)).alias("added"),
+        F.sum(F.when(F.col("n").isNull(), F.col("o._rows")).otherwise(0)).alias("removed"),
+        F.sum(F.when(F.col("n").isNotNull() & F.col("o").isNotNull(), diff_cells).otherwise(0)).alias("changed_cells"))
     return (p.join(counts, list(PAIR), "left")
             .select(*PAIR, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                              for c in ("added", "removed", "changed_cells")]))
@@ -264,13 +260,12 @@ def duplicate_keys(snapshots: DataFrame, keys: Sequence[str] = LEDGER_KEY,
     """Keys occurring in more than one row of a snapshot, with the row count
     and the number of distinct whole rows among them (NULL equals NULL)."""
     keys = list(keys)
-    raw = F.struct(*[F.col(f"`{c}`") for c in snapshots.columns])
-    filled = snapshots.select(
-        NAME, *[F.coalesce(F.col(k).cast("string"), F.lit(sentinel)).alias(k) for k in keys],
-        raw.alias("_row"))
-    return (filled.groupBy(NAME, *keys)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("distinct_rows"))
-            .where(F.col("rows") > 1))
+    named = [F.coalesce(F.col(k).cast("string"), F.lit(sentinel)).alias(k) for k in keys]
+    repeated = snapshots.select(NAME, *named).groupBy(NAME, *keys).count().where("count > 1").drop("count")
+    rows = snapshots.select(NAME, *named, content_digest(snapshots.columns).alias("_row"))
+    # Whole rows are read, and compared, only for keys that repeat.
+    return (rows.join(repeated, [NAME, *keys], "left_semi").groupBy(NAME, *keys)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("distinct_rows")))
 
 
 def merge_changelog(target: DataFrame, cl: Changelog) -> DataFrame:

@@ -11,8 +11,10 @@ from siteledger.operators import audit as A
 from siteledger.operators import dependencies as D
 from siteledger.operators import hierarchy
 from siteledger.operators import ledgers as L
+from siteledger.operators import site_profiles as P
 from siteledger.operators import suggestions
-from siteledger.plans.ledgers import build_calc_ledger
+from siteledger.session import stored
+from siteledger.plans import incremental
 from siteledger.sources.tables import SITE_ENTITIES, Tables
 
 
@@ -101,7 +103,11 @@ def approx_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three repeatable sample rows of each site's calculation ledger."""
-    ledger = build_calc_ledger(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    # Every link gives at least one ledger row, so three links of each site are enough.
+    links = t.rule_tags.select("site_id", F.col("tag_id").alias("tag"), F.col("aggregation_relation_id").alias("rule")).distinct()
+    few = A.preview(links, 3, ["tag", "rule"]).drop("rn")
+    ledger = incremental.build({name: t[name] for name in incremental.LINKED_BY}, F.broadcast(few)).drop("tag", "rule", "part")
     return A.preview(ledger, 3, ["aggregation_name", "tag_id", "tag_name"])
 
 
@@ -167,3 +173,10 @@ def suggest_names(spark: SparkSession, data_dir: str, distance: int = 2) -> Data
     t = Tables(spark, data_dir)
     unmatched = A.unmatched_dictionary_names(t.calc_rules, t.business_attributes, t.equipment, t.workshop_codes)
     return suggestions.suggest_names(unmatched, t.business_attributes, t.workshop_codes, distance)
+
+
+def site_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far any two sites use the same point texts, from one stored profile for each site."""
+    points = Tables(spark, data_dir).tag_points
+    texts = [f.name for f in points.schema.fields if f.dataType.typeName() == "string"]
+    return P.site_overlap(stored(P.site_profiles(points, texts), "site_profiles"))

@@ -22,6 +22,7 @@ from siteledger.operators import snapshots as S
 from siteledger.operators.field_sets import field_sets
 from siteledger.operators.record_keys import record_keys as smallest_keys
 from siteledger.session import new_run_dir
+from siteledger.sinks import archive
 from siteledger.sinks.tables import read_manifest, read_snapshot
 from siteledger.sources.tables import SNAPSHOT_TABLE, read_table
 
@@ -336,3 +337,13 @@ def fields_changed_together(spark: SparkSession, data_dir: str, least: float = 0
     rows = _snapshots(spark, data_dir)
     changes = D.compare(rows, S.consecutive_pairs(S.catalog(rows))).changed
     return field_sets(changes.groupBy(*D.PAIR, *LEDGER_KEY).agg(F.collect_set("field").alias("fields")), "fields", least)
+
+
+def archive_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enter all snapshots, by name, in an archive that stores equal rows once, and report what each brought."""
+    rows = _snapshots(spark, data_dir)
+    root = root or new_run_dir(spark, "archive")
+    names = sorted(r.snapshot_name for r in S.catalog(rows).collect())  # one row for each snapshot
+    for name in names:
+        archive.enter(rows.where(F.col("snapshot_name") == name).drop("snapshot_name"), root, name)
+    return archive.report(spark, root, names)

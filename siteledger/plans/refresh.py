@@ -43,6 +43,7 @@ from siteledger.sinks.tables import (
     read_manifest,
     read_site_table,
     read_snapshot,
+    read_text,
     replace_site,
     replace_sites,
     site_table_schema,
@@ -293,7 +294,7 @@ def export_calc_ledger(spark: SparkSession, data_dir: str, root: str | None = No
     built.write.partitionBy("site_id").parquet(path)  # joined once, then read for every part
     ledger = read_site_table(spark, path, site_table_schema(built))
     folder = export_ledger(spark, ledger, t.sites, f"{root}/exports", stamp())
-    back = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(f"{folder}/all")
+    back = read_text(spark.read.options(**CSV_OPTIONS, multiLine="true").csv(f"{folder}/all"))
     names = {c.heading: c.name for c in L.CALC_LEDGER_SPEC.columns} | {SOURCE_HEADING: "site_name"}
     return back.select(*[F.col(quote(heading)).alias(name) for heading, name in names.items()])
 

@@ -13,9 +13,9 @@ Layouts (all Parquet unless noted):
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,22 +200,38 @@ CSV_OPTIONS = {
 }
 
 
+def marked_text(df: DataFrame) -> DataFrame:
+    """Put one more backslash before texts that would read as NULL (``\\N``, also with backslashes before it)."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def read_text(df: DataFrame) -> DataFrame:
+    """Undo :func:`marked_text` on a CSV export that was read back."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, F.lit(2), F.length(c))).otherwise(c))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    column = lambda f: F.col("`" + f.name.replace("`", "``") + "`")
+    return df.select(*(change(column(f)).alias(f.name) if isinstance(f.dataType, T.StringType) else column(f) for f in df.schema.fields))
+
+
 def export_csv_by_site(df: DataFrame, root: str, name: str, stamp: str,
                        max_rows_per_file: int = SPREADSHEET_ROWS) -> tuple[str, dict]:
     """Write ``df`` as headed UTF-8 CSV, one folder per site, under a
-    timestamped folder. Empty text stays distinct from NULL (written ``\\N``)
-    and spaces are kept. Returns the folder and the write statistics."""
+    timestamped folder. Empty text stays distinct from NULL (written ``\\N``),
+    and so does a text ``\\N``, which gets another backslash. Spaces are kept. Returns the folder and the write statistics."""
     path = f"{root}/{name}_{stamp}"
 
     def write(frame: DataFrame) -> None:
         (frame.write.mode("errorifexists").options(**CSV_OPTIONS)
          .option("maxRecordsPerFile", max_rows_per_file).partitionBy(SITE).csv(path))
 
-    return path, _observed_write(df, write)
+    return path, _observed_write(marked_text(df), write)
 
 
 def write_csv_part(df: DataFrame, path: str, max_rows_per_file: int = SPREADSHEET_ROWS) -> None:
     """Write ``df`` as headed CSV into a new folder; without rows, one file holds the headings."""
+    df = marked_text(df)
     part = df if df.head(1) else df.sparkSession.createDataFrame([], df.schema).coalesce(1)
     (part.write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("maxRecordsPerFile", max_rows_per_file).csv(path))
@@ -223,4 +239,4 @@ def write_csv_part(df: DataFrame, path: str, max_rows_per_file: int = SPREADSHEE
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back with the options it was written with; text may hold line breaks."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    return read_text(spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from siteledger.plans import audit, changelog, ledgers, lookups, refresh, reference_sql, reference_sql_names
-from siteledger.streaming import changelog as stream
+from siteledger.streaming import changelog as stream, edit_bursts
 from tests.oracle import assert_same_bag
 
 JOBS = {}
-for module in (audit, changelog, ledgers, lookups, refresh, stream):
+for module in (audit, changelog, ledgers, lookups, refresh, stream, edit_bursts):
     for name in reference_sql_names():
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:

@@ -81,14 +81,14 @@ def test_csv_export_keeps_empty_text_and_spaces(spark):
 
 def test_csv_export_counts_rows_not_lines(spark):
     root = tempfile.mkdtemp(prefix="sl-")
-    texts = [(1, "two\nlines"), (1, 'a "quoted"\r\nline\\'), (2, "\\"), (2, '"'), (2, None)]
+    texts = [(1, "two\nlines"), (1, 'a "quoted"\r\nline\\'), (2, "\\"), (2, '"'), (2, None), (2, "\\N"), (2, "\\\\N")]
     df = spark.createDataFrame(texts, SCHEMA)
     path, _ = export_csv_by_site(df, root, "t", "20260101000000")
     assert sorted(map(str, read_csv_export(spark, path, df.drop("site_id").schema).select("site_id", "v").collect())) == \
         sorted(map(str, df.collect()))
     sites = spark.createDataFrame([(1,), (2,), (3,)], "site_id int")
     got = export_check(spark, path, df, sites).collect()
-    assert sorted((r.site_id, r.rows, r.expected, r.ok) for r in got) == [(1, 2, 2, True), (2, 3, 3, True), (3, 0, 0, True)]
+    assert sorted((r.site_id, r.rows, r.expected, r.ok) for r in got) == [(1, 2, 2, True), (2, 5, 5, True), (3, 0, 0, True)]
 
 
 def test_one_site_of_a_snapshot_comes_without_its_source_label(spark):
