@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+#: Few enough that the arrays of 8 bytes for each byte of text stay in a processor's cache.
+SLICE_BYTES = 1 << 18
 
 #: White space between words: space and the control characters 9 to 13.
 NOT_SPACE = np.ones(256, dtype=bool)

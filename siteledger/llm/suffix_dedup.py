@@ -198,122 +198,157 @@ def _spaced(begins: np.ndarray, width: int) -> np.ndarray:
 def _earlier_strings(firsts: DataFrame, width: int, common: Broadcast) -> DataFrame:
     """Per distinct piece, the strings that also start in a smaller document."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shared in _shared_segments(batches, width):
-            found = shared.whole
-            for i, begin, end in zip(*(x.tolist() for x in _repeats_of_earlier(shared.bodies, np.array(shared.docs), width))):
-                found += [(piece, base + begin, base + end) for piece, base in shared.places[i]]
-            if found:
-                pieces, begins, ends = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())],
-                                                 names=["piece", "begin", "end"])
+        for rows in _whole_anchors(batches):
+            row, begin, end = _earlier_spans(rows, width)
+            yield pa.RecordBatch.from_arrays([rows.column(1).take(pa.array(row)), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
+                                             names=["piece", "begin", "end"])
 
     dealt = segments(firsts, width, common).repartition("anchor").sortWithinPartitions("anchor")
     return (dealt.mapInArrow(search, "piece binary, begin int, end int").groupBy("piece")
             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
 
-class Shared:
-    """Segments that share an anchor with others: each distinct one, its smallest document and its places there."""
-
-    def __init__(self) -> None:
-        self.bodies: list[bytes] = []
-        self.docs: list[int] = []
-        self.places: list[list[tuple[bytes, int]]] = []
-        self.whole: list[tuple[bytes, int, int]] = []  # repeats from end to end, in later documents
-        self.size = 0
-
-    def add(self, rows: list[tuple[bytes, int, int, bytes]]) -> None:
-        """Add all rows of one anchor. Equal segments are settled here, so the suffix array has each once."""
-        first: dict[bytes, int] = {}
-        for _, doc, _, body in rows:
-            first[body] = min(doc, first.get(body, doc))
-        places: dict[bytes, list[tuple[bytes, int]]] = {body: [] for body in first}
-        for piece, doc, begin, body in rows:
-            if doc > first[body]:
-                self.whole.append((piece, begin, begin + len(body)))
-            else:
-                places[body].append((piece, begin))
-        if len(first) > 1:
-            self.bodies += first
-            self.docs += first.values()
-            self.places += places.values()
-            self.size += sum(map(len, first))
-
-
-def _shared_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shared]:
-    """Whole groups of rows with one anchor, joined up to ``ARRAY_BYTES``; a row alone shares nothing."""
-    held, group, anchor = Shared(), [], None
-    for batch in batches:
-        for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            if own != anchor:
-                if len(group) > 1:
-                    held.add(group)
-                if held.size + len(held.whole) > ARRAY_BYTES:
-                    yield held
-                    held = Shared()
-                group, anchor = [], own
-            if row[3] is None:
-                held.whole.append((row[0], row[2], row[2] + width))
-            else:
-                group.append(row)
-    if len(group) > 1:
-        held.add(group)
-    yield held
-
-
-def _repeats_of_earlier(bodies: list[bytes], docs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows only where the anchor changes, so that all rows of an anchor come together."""
+    held: list[pa.RecordBatch] = []  # the rows read so far of the last anchor
+    for batch in filter(len, batches):
+        anchor = batch.column(0).to_numpy()
+        last = int(np.searchsorted(anchor, anchor[-1]))
+        if last:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        elif held and held[0].column(0)[0].as_py() != anchor[0]:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _earlier_spans(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows have bytes of smaller documents, from where in the piece, and up to where.
+
+    Equal segments are settled together, so the suffix array has each once.
+    """
+    doc, begin = rows.column(2).to_numpy(), rows.column(3).to_numpy().astype(np.int64)
+    coded = rows.column(4).dictionary_encode()
+    bodies, code = coded.dictionary, coded.indices.fill_null(-1).to_numpy()
+    settled, open_ = np.flatnonzero(code < 0), np.flatnonzero(code >= 0)
+    code = code[open_]
+    _, ends = arrays.buffers(bodies)
+    least = np.full(len(bodies), np.iinfo(np.int64).max)
+    np.minimum.at(least, code, doc[open_])
+    later = doc[open_] > least[code]
+    whole = open_[later]
+    found = [(settled, begin[settled], begin[settled] + width), (whole, begin[whole], begin[whole] + np.diff(ends)[code[later]])]
+
+    anchor = np.zeros(len(bodies), np.int64)
+    anchor[code] = rows.column(0).to_numpy()[open_]
+    _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(size[group] > 1)
+    if len(shared):
+        body, start, stop = _repeats_of_earlier(bodies.take(pa.array(shared)), least[shared], width)
+        # A repeat stands in every piece that has the segment and is of its smallest document.
+        order = np.argsort(code[~later], kind="stable")
+        first, owned = open_[~later][order], np.searchsorted(code[~later][order], np.arange(len(bodies) + 1))
+        times = np.diff(owned)[shared[body]]
+        row = first[arrays.ranges(owned[shared[body]], times)]
+        found.append((row, begin[row] + np.repeat(start, times), begin[row] + np.repeat(stop, times)))
+    row, start, stop = (np.concatenate(x) for x in zip(*found))
+    return row, start, stop
+
+
+def _repeats_of_earlier(bodies: pa.Array, docs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal repeats that an earlier document has too: the body, and the first and last place in it."""
-    lengths = np.array([len(b) for b in bodies], dtype=np.int64)
-    ends = np.cumsum(lengths)
-    data = np.frombuffer(b"".join(bodies), np.uint8)
-    owner = np.repeat(np.arange(len(bodies)), lengths)
-    left = ends[owner] - np.arange(len(data))
-    suffixes, common = suffix_array(data, left, width)
-    before = np.where(suffixes == (ends - lengths)[owner[suffixes]], -1 - suffixes, data[suffixes - 1].astype(np.int64))
+    data, ends = arrays.buffers(bodies)
+    owner = np.repeat(np.arange(len(bodies)), np.diff(ends))
+    suffixes, common = suffix_array(data, ends[owner + 1] - np.arange(len(data)), width)
+    if not len(suffixes):
+        return suffixes, suffixes, suffixes
+    before = np.where(suffixes == ends[owner[suffixes]], -1 - suffixes, data[suffixes - 1].astype(np.int64))
     owned = docs[owner[suffixes]]
+
+    # Neighbours that share at least a string form a run. Most runs are one interval, which needs no tree.
+    linked = np.append(common >= width, False)
+    common = np.append(common, 0)
+    lo = np.flatnonzero(np.append(True, ~linked[:-1]))
+    hi = np.append(lo[1:], len(suffixes)) - 1
+    longest = np.maximum.reduceat(np.where(linked, common, 0), lo)
+    shortest = np.minimum.reduceat(np.where(linked, common, np.iinfo(np.int64).max), lo)
+    earliest = np.minimum.reduceat(owned, lo)
+    mixed = earliest < np.maximum.reduceat(owned, lo)
+    diverse = np.minimum.reduceat(before, lo) < np.maximum.reduceat(before, lo)
+    run = np.repeat(np.arange(len(lo)), hi - lo + 1)
+    index = np.flatnonzero((mixed & diverse & (longest == shortest))[run] & (owned > earliest[run]))
+    length = longest[run[index]]
+
     found: list[tuple[int, int]] = []
-    linked = np.concatenate([[False], common >= width, [False]])
-    for lo, hi in zip(np.flatnonzero(~linked[:-1] & linked[1:]).tolist(), np.flatnonzero(linked[:-1] & ~linked[1:]).tolist()):
-        own = owned[lo:hi + 1]
-        if own.min() < own.max():
-            tree = interval_tree(common[lo:hi].tolist(), own.tolist(), before[lo:hi + 1].tolist())
-            found.extend((lo + i, length) for i, length in _longest_earlier(tree, own.tolist()))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    index, length = np.array(found).T
+    nested = mixed & (longest > shortest)
+    for a, b in zip(lo[nested].tolist(), hi[nested].tolist()):
+        own = owned[a:b + 1].tolist()
+        found.extend((a + i, n) for i, n in _longest_earlier(interval_tree(common[a:b].tolist(), own, before[a:b + 1].tolist()), own))
+    if found:
+        index, length = (np.concatenate(x) for x in zip((index, length), np.array(found).T))
     at = suffixes[index]
-    begin = at - (ends - lengths)[owner[at]]
+    begin = at - ends[owner[at]]
     return owner[at], begin, begin + length
 
 
 def suffix_array(data: np.ndarray, left: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes of at least ``least`` bytes; ``left`` has the bytes from each place to its text's end.
 
-    Ranks of prefixes of 1, 2, 4, ... bytes are built by doubling. They also
-    give the common prefix of neighbours without comparing bytes again.
+    Suffixes are ranked by their first 7 bytes, which fit one number, then by
+    14, 28, ... A round sorts only those that are still equal to others and go
+    on. The ranks also give the common prefix of neighbours without comparing
+    bytes again.
     """
-    ranks, size, n = [data.astype(np.int64) + 1], 1, len(data)
+    def following(values: np.ndarray, size: int) -> np.ndarray:
+        """The value ``size`` bytes on, 0 after the text's end."""
+        out = np.zeros(len(values), np.int64)
+        np.copyto(out[:-size], values[size:], where=left[:-size] > size)
+        return out
+
+    one = data.astype(np.int64) + 1
+    two = one << 9 | following(one, 1)
+    four = two << 18 | following(two, 2)
+    order, rank = _ranked(four << 27 | following(four, 4) >> 9)
+    ranks, size = [(1, one), (2, two), (4, four), (7, rank)], 7
     while size < left.max(initial=0):
-        rank = ranks[-1]
-        further = np.zeros(n, np.int64)
-        inside = np.flatnonzero(left > size)
-        further[inside] = rank[inside + size]
-        joined = rank * (rank.max() + 1) + further
-        # Pairs of bytes can stay as they are; later ranks are numbered anew, or they would outgrow 64 bits.
-        ranks.append(joined if size == 1 else np.unique(joined, return_inverse=True)[1].astype(np.int64) + 1)
+        unsettled = np.zeros(len(data), dtype=bool)
+        unsettled[rank[left > size]] = True
+        unsettled &= np.bincount(rank, minlength=len(data)) > 1
+        # In order of rank, each set of equal suffixes keeps its places and is sorted inside them.
+        at = np.flatnonzero(unsettled[rank[order]])
+        if not len(at):
+            break
+        own = order[at]
+        further = following(rank + 1, size)[own]
+        inner, ranked = _ranked(rank[own] * (len(data) + 1) + further)
+        rank = rank.copy()
+        order[at] = own[inner]
+        rank[own] = at[ranked]
         size *= 2
-    places = np.flatnonzero(left >= least)
-    places = places[np.argsort(ranks[-1][places], kind="stable")]
-    one, other = places[:-1], places[1:]
-    most = np.minimum(left[one], left[other]) if len(places) > 1 else np.zeros(0, np.int64)
+        ranks.append((size, rank))
+    places = order[left[order] >= least]
+    a, b = places[:-1], places[1:]
+    most = np.minimum(left[a], left[b])
     common = np.zeros(len(most), np.int64)
-    for step, rank in reversed(list(enumerate(ranks))):
+    for size, rank in reversed(ranks):
         open_ = np.flatnonzero(common < most)
-        a, b = one[open_] + common[open_], other[open_] + common[open_]
-        common[open_[rank[a] == rank[b]]] += 1 << step
+        common[open_[rank[a[open_] + common[open_]] == rank[b[open_] + common[open_]]]] += size
     return places, np.minimum(common, most)
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and for each the place in it where its equals begin."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.repeat(begins, np.diff(np.append(begins, len(keys))))
+    return order, rank
+
+
 def interval_tree(common: list[int], docs: list[int], before: list[int]) -> list[tuple[int, int, int, int, bool]]:
     """All common-prefix intervals of neighbouring suffixes, outer ones first.
 
