@@ -13,18 +13,22 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm import arrays
+from siteledger.session import stored
 
-#: Benchmark text in one broadcast; a larger benchmark is searched block by block.
+#: Benchmark text in one broadcast; a larger benchmark is searched block by block, in a pass over the documents each.
 BLOCK_BYTES = 8 << 20
 #: A training suffix is kept if a test suffix starts with the same words, so many of them.
 LEAD = 3
 
 ADDED = ("n_words long, n_hit long, items array<string>, "
          "matches array<struct<item:string,item_word:int,doc_word:int,n_words:int>>, contaminated boolean")
+#: What a pass hands on to the next: these columns, the last of which has a byte for each word.
+RUNNING = ("items", "matches", "__hit")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -44,29 +48,45 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // BLOCK_BYTES + 1
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast([tuple(r) for r in items.filter(F.pmod(F.xxhash64("text"), F.lit(count)) == i).distinct().collect()])
-              for i in range(count)]
-    built: dict[int, TestSuffixes] = {}
-
-    def compute(texts: pa.Array, _: pa.RecordBatch) -> Sequence[pa.Array]:
+    for i in range(count):
+        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(count)) == i).distinct().collect()
+        block = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own])
+        last = i == count - 1
+        docs = _search_block(docs, text, width, block, i == 0, last)
+        if not last:
+            docs = stored(docs, "benchmark_matches")
+            block.destroy()
+    return docs
+
+
+def _search_block(docs: DataFrame, text: str, width: int, block: Broadcast, first: bool, last: bool) -> DataFrame:
+    """Add what the documents share with one block of the benchmark to what earlier blocks gave."""
+    built: list[TestSuffixes] = []
+
+    def compute(texts: pa.Array, rows: pa.RecordBatch) -> Sequence[pa.Array]:
         data, ends = arrays.buffers(texts)
         data = arrays.LOWER[data]
         starts, stops, owned = arrays.words(data, ends, arrays.ALPHANUMERIC)
         symbols = arrays.word_symbols(data, starts, stops)
         hit = np.zeros(len(symbols), dtype=bool)
         found: list[dict] = [{"items": set(), "matches": []} for _ in range(len(texts))]
-        for i, block in enumerate(blocks):
-            if len(blocks) > 1 or i not in built:
-                built.clear()
-                built[i] = TestSuffixes(block.value, width)
-            hit |= built[i].search(symbols, owned, found)
+        if not first:
+            listed, matches, marked = (rows.column(rows.schema.get_field_index(c)) for c in RUNNING)
+            hit |= arrays.buffers(marked)[0].astype(bool)
+            found = [{"items": set(i), "matches": m} for i, m in zip(listed.to_pylist(), matches.to_pylist())]
+        if not built:
+            built.append(TestSuffixes(block.value, width))
+        hit |= built[0].search(symbols, owned, found)
         hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[owned])
         kind = pa.list_(pa.struct([("item", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())]))
-        return [pa.array(np.diff(owned)), pa.array(hits), pa.array([sorted(f["items"]) for f in found], pa.list_(pa.string())),
-                pa.array([f["matches"] for f in found], kind), pa.array(hits > 0)]
-
-    return arrays.map_texts(docs, text, ADDED, compute)
+        out = [pa.array(np.diff(owned)), pa.array(hits), pa.array([sorted(f["items"]) for f in found], pa.list_(pa.string())),
+               pa.array([f["matches"] for f in found], kind), pa.array(hits > 0)]
+        if not last:
+            raw = hit.tobytes()
+            out.append(pa.array([raw[a:b] for a, b in zip(owned[:-1].tolist(), owned[1:].tolist())], pa.binary()))
+        return out
+
+    return arrays.map_texts(docs, text, ADDED if last else f"{ADDED}, __hit binary", compute, without=() if first else RUNNING)
 
 
 class TestSuffixes:

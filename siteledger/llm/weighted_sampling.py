@@ -88,11 +88,12 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     """Estimated similarity of two fingerprints, 0 to 1; only empty ones resemble an empty one."""
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        def share(x: str | None, y: str | None) -> float:
-            if not x or not y:
-                return float(not x and not y)
-            same = np.frombuffer(bytes.fromhex(x), np.uint8) == np.frombuffer(bytes.fromhex(y), np.uint8)
-            return max(0.0, (same.mean() - 1 / 256) / (1 - 1 / 256))  # different samples agree once in 256 times
-        return pd.Series([share(x, y) for x, y in zip(a, b)], dtype="float64")
+        a, b = (x.fillna("").to_numpy(object) for x in (a, b))
+        known = (a != "") & (b != "")
+        near = ((a == "") & (b == "")).astype(float)
+        one, other = (np.frombuffer("".join(x[known]).encode(), np.uint16).reshape(-1, SAMPLES) for x in (a, b))  # two digits a sample
+        same = (one == other).mean(axis=1)
+        near[known] = np.maximum(0.0, (same - 1 / 256) / (1 - 1 / 256))  # different samples agree once in 256 times
+        return pd.Series(near)
 
     return compare(one, other)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from siteledger.llm import decontamination
 from siteledger.llm.decontamination import benchmark_matches
 from tests.llm.conftest import odd_texts
 
@@ -43,6 +46,11 @@ def test_matches(spark, odd_docs):
             assert a + n == len(test) or b + n == len(own) or test[a + n] != own[b + n]
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    test_matches(spark, odd_docs.withColumn("items", F.lit("replaced")))
+
+
 def test_nothing_to_search(spark, odd_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not any(r.contaminated for r in benchmark_matches(odd_docs, none).collect())

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from siteledger.llm.sharding import assign_shards
+from siteledger.llm.sharding import CELL_BITS, CELLS, assign_shards, ring
 
 
 def placed(frame, shards: int) -> list:
@@ -37,3 +38,24 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_fewer_rows_than_shards(spark):
     assert sorted(r.shard for r in placed(spark.range(3).selectExpr("id as doc_id", "1 as size"), 8)) == [0, 1, 2]
     assert placed(spark.range(0).selectExpr("id as doc_id", "1 as size"), 8) == []
+
+
+def test_every_key_takes_the_next_shard_with_room(spark):
+    """Against a plain version that walks the ring key by key."""
+    frame = spark.range(700).selectExpr("id % 450 as doc_id", "id as size")
+    rows = frame.withColumn("place", F.xxhash64("doc_id")).collect()
+    cell = {r["size"]: (r.place % 2**64) >> (64 - CELL_BITS) for r in rows}
+    owners, room = ring(6), [700 // 6 + (shard < 700 % 6) for shard in range(6)]
+    want, late = {}, []
+    for r in sorted(rows, key=lambda r: (cell[r["size"]], r.place, r.doc_id, r["size"])):
+        clockwise = [s for i in range(CELLS) if (s := owners[(cell[r["size"]] + i) % CELLS]) >= 0]
+        if room[clockwise[0]]:
+            want[r["size"]] = clockwise[0]
+            room[clockwise[0]] -= 1
+        else:
+            late.append((r["size"], clockwise))
+    assert late
+    for size, clockwise in late:  # keys that fit their own shard come before those that overflow
+        want[size] = next(s for s in clockwise if room[s])
+        room[want[size]] -= 1
+    assert {r["size"]: r.shard for r in placed(frame, 6)} == want
