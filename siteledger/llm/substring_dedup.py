@@ -29,7 +29,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     ``layout``, as they stood: a cut reaches up to the next word, and the rest of the text stays as it is. Null texts have
     no words; a text shorter than a window keeps all of them. A document
     without an id is left whole and is no earlier occurrence for others. Rows
-    that share an id are one document: they never remove each other's words.
+    that share an id are one document: they never remove each other's words. Ids are whole numbers.
     Columns named like the new ones are replaced.
     """
     sketches = repeats.anchor_sketches(docs, text, "words", width, sketch_bits)

@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", doc_id: str = "do
     unbroken runs removed. ``kept_bytes`` is binary, as a cut may fall inside a
     character. Null texts are empty. A document without an id is left whole
     and is no earlier occurrence for others; rows that share an id are one
-    document. Columns named like the new ones are replaced.
+    document. Ids are whole numbers. Columns named like the new ones are replaced.
     """
     sketches = repeats.anchor_sketches(docs, text, "bytes", width, sketch_bits)
     pieces = repeats.stored(repeats.repeated_pieces(docs, text, doc_id, "bytes", width, sketches), "passages")

@@ -21,6 +21,32 @@ def test_held_out_accuracy(spark, small_dir):
     assert sum(r.predicted == r.quality for r in rows) / len(rows) > 0.9
 
 
+def statistics(text: str | None) -> dict[str, float]:
+    """The statistics of one text, counted one by one."""
+    own = (text or "").encode()
+    words = own.split()
+    kinds = {"lines": b"\n", "spaces": b" \t\v\f\r", "stops": b".,;:?'\"()-", "digits": b"0123456789",
+             "capitals": bytes(range(65, 91)), "letters": bytes([*range(97, 123), *range(128, 256)])}
+    counts = {kind: sum(b in members for b in own) for kind, members in kinds.items()}
+    counts["symbols"] = len(own) - sum(counts.values())
+    closing = [w for w in words if w[-1] not in b"".join(kinds.values())]
+    of_words = {"word_length": sum(map(len, words)), "distinct_words": len(set(words)), "symbol_words": len(closing),
+                "repeated_words": sum(a == b for a, b in zip(words, words[1:]))}
+    return ({kind: n / max(len(own), 1) for kind, n in counts.items()} | {kind: n / max(len(words), 1) for kind, n in of_words.items()}
+            | {"word_count": len(words)})
+
+
+def test_statistics_and_score_against_a_plain_version(spark, odd_docs):
+    rules = [((Comparison("letters", True, 0.6), Comparison("distinct_words", False, 0.9)), 1.5), ((Comparison("stops", True, 0.05),), -0.7)]
+    texts = odd_docs.select("doc_id", "text")
+    scores = {r.doc_id: r.score for r in classify(texts, RuleModel(0.2, rules)).collect()}
+    for r in with_statistics(texts).collect():
+        want = statistics(r.text)
+        assert [r[s] for s in STATISTICS] == pytest.approx([want[s] for s in STATISTICS]), r.doc_id
+        total = 0.2 + sum(w for rule, w in rules if all((want[s] > limit) == above for s, above, limit in rule))
+        assert scores[r.doc_id] == pytest.approx(1 / (1 + math.exp(-total)))
+
+
 def test_rules_follow_paths():
     tree = """DecisionTreeClassificationModel: uid=x, depth=2
   If (feature 0 <= 0.5)
