@@ -1,17 +1,19 @@
 """A changelog for every newly published ledger snapshot, as a stream.
 
 Snapshot rows arrive as files in a folder (each publish adds files). The
-stream keeps a history table of every snapshot seen, stored by snapshot
-name, and for each micro-batch:
+stream keeps a history of every snapshot seen, with a folder for each
+snapshot name, and a small catalog of their names. For each micro-batch it:
 
 1. adds the batch's rows to the history under the batch's id (a retried
    batch rewrites its own folder, so nothing is duplicated, and a snapshot
-   whose files arrive over several batches keeps all of them);
+   whose files arrive over several batches keeps all of them), and its names
+   to the catalog;
 2. for each valid snapshot T in the batch, finds its baseline among the
-   valid snapshots earlier than T in the history (nearest to 08:40 on T's
+   valid snapshots earlier than T in the catalog (nearest to 08:40 on T's
    previous day, ties to the later);
-3. compares all those pairs in one pass and writes each new snapshot's
-   changelog into its own folder, replacing earlier output for it.
+3. compares all those pairs in one pass, reading only their folders, and
+   writes each new snapshot's changelog into its own folder, replacing
+   earlier output for it.
 
 A snapshot arriving later gets its own changelog; earlier ones are not
 revised. Progress is kept in the stream's checkpoint, so a restart repeats
@@ -80,13 +82,23 @@ def process_batch(batch: DataFrame, batch_id: int, history: str, output: str,
                   baselines: Baselines = nearest_baselines) -> list[str]:
     """Handle one micro-batch of snapshot rows; returns the snapshots it wrote
     changelogs for. ``baselines`` pairs the snapshots seen so far."""
-    spark = batch.sparkSession
-    names = [r[0] for r in batch.select(NAME).distinct().collect()]  # one row per snapshot
-    if not names:
-        return []
-    batch.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
-    seen = spark.read.parquet(history).drop("batch_id")
-    return write_changelogs(seen, [p for p in baselines(seen) if p[0] in names], output)
+    rows = f"{history}/rows"
+    batch.write.mode("overwrite").partitionBy(NAME).parquet(f"{rows}/batch_id={batch_id}")
+    known = _add_to_catalog(batch, batch_id, f"{history}/catalog")
+    names = {r[0] for r in known.where(F.col("batch_id") == batch_id).select(NAME).collect()}  # one row per snapshot
+    wanted = [p for p in baselines(known) if p[0] in names]
+    # With its type given, a name of digits stays text.
+    seen = batch.sparkSession.read.schema(batch.schema).parquet(rows).drop("batch_id")
+    return write_changelogs(seen.where(F.col(NAME).isin(sorted({n for p in wanted for n in p}))), wanted, output)
+
+
+def _add_to_catalog(batch: DataFrame, batch_id: int, catalog: str) -> DataFrame:
+    """Record the snapshots of a batch, and return those of all batches: one row for each snapshot and batch."""
+    times = [F.max(c).alias(c) for c in batch.columns if c == "exported_at"]
+    found = batch.groupBy(NAME).agg(*times) if times else batch.select(NAME).distinct()
+    found.coalesce(1).write.mode("overwrite").parquet(f"{catalog}/batch_id={batch_id}")
+    schema = T.StructType([*found.schema.fields, T.StructField("batch_id", T.LongType())])
+    return batch.sparkSession.read.schema(schema).parquet(catalog)
 
 
 def run_changelog_stream(spark: SparkSession, source_dir: str, history: str, output: str,
