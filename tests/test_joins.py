@@ -56,6 +56,20 @@ def test_hot_keys_are_split_over_salts(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_joined_rows_come_in_order_of_their_site(spark):
+    # Stored by site, they would otherwise be sorted again with all their columns.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spread_left_join(_links(spark), _points(spark), [("site_id", "p_site"), ("tag_id", "p_id")], threshold=10)
+        assert 0 < sorts(joined) == sorts(joined.sortWithinPartitions("site_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_collated_lookup_ignores_case_and_accents_not_spaces(spark):
     rules = spark.createDataFrame(
         [(1, 1, "Énergie"), (1, 2, "ENERGIE"), (1, 3, " energie"), (1, 4, "energie "), (1, 5, None)],
