@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+from siteledger.operators.ledgers import point_ledger
 from siteledger.plans.ledgers import calc_ledger
-from siteledger.plans.refresh import refresh_site
-from siteledger.sinks.tables import read_site_table, replace_site
+from siteledger.plans.refresh import calc_ledger_of, refresh_site, with_record_source
+from siteledger.sinks.tables import publish_snapshot, read_site_table, replace_site, replace_sites
+from siteledger.sources.tables import Tables
+from tests.test_joins import sorts
 
 
 def _rows(df):
@@ -26,3 +29,9 @@ def test_later_runs_replace_rows_and_one_site_can_be_rebuilt(spark, tiny_dir):
     # Site 5 was emptied above and stays so: only site 3 is touched.
     after = _rows(read_site_table(spark, f"{root}/calc_ledger", stored.schema))
     assert after == Counter({r: n for r, n in whole.items() if r[0] != 5})
+
+
+def test_stored_ledgers_are_packed_tightly(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a")], "site_id int, name string")
+    replace_sites(rows, f"{tmp_path}/ledger")
+    assert [p.name.endswith(".zstd.parquet") for p in tmp_path.glob("ledger/site_id=1/part-*")] == [True]
