@@ -35,3 +35,16 @@ def test_stored_ledgers_are_packed_tightly(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a")], "site_id int, name string")
     replace_sites(rows, f"{tmp_path}/ledger")
     assert [p.name.endswith(".zstd.parquet") for p in tmp_path.glob("ledger/site_id=1/part-*")] == [True]
+
+
+def test_published_ledgers_need_no_sorting_by_site(spark, tiny_dir, tmp_path):
+    t = Tables(spark, tiny_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger = with_record_source(calc_ledger_of(t), t.sites)
+        assert 0 < sorts(ledger) == sorts(ledger.sortWithinPartitions("site_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    info = publish_snapshot(t.sites, str(tmp_path))
+    files = list(tmp_path.glob(f"snapshot_id={info['snapshot_id']}/site_id=*/part-*"))
+    assert files and all(p.name.endswith(".zstd.parquet") for p in files)
