@@ -41,8 +41,8 @@ def test_published_ledgers_need_no_sorting_by_site(spark, tiny_dir, tmp_path):
     t = Tables(spark, tiny_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        ledger = with_record_source(calc_ledger_of(t), t.sites)
-        assert 0 < sorts(ledger) == sorts(ledger.sortWithinPartitions("site_id"))
+        for ledger in (with_record_source(calc_ledger_of(t), t.sites), point_ledger(t.tag_points, t.equipment, t.data_sources)):
+            assert 0 < sorts(ledger) == sorts(ledger.sortWithinPartitions("site_id"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     info = publish_snapshot(t.sites, str(tmp_path))
