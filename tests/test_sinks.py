@@ -127,3 +127,5 @@ def test_ledger_export_has_headed_parts_for_every_site(spark, tmp_path):
     assert [tuple(r) for r in part("all").collect()] == [(*odd, "North")] * 2
     assert [tuple(r) for r in part("sites/1_North").collect()] == [tuple(odd)] * 2
     assert part("sites/2_South%2FEast").columns == headings and part("sites/2_South%2FEast").isEmpty()
+    files = [p.name for p in (tmp_path / "calc_ledger_20260301080000").rglob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
