@@ -123,3 +123,14 @@ def test_report_order(spark):
         "section string, base_name string, aggregation_name string, tag_id string, field string")
     got = [(r.section, r.field) for r in D.ordered_changelog(rows, ["v", "w"]).collect()]
     assert got == [("added", None), ("removed", None), ("changed", "v"), ("changed", "w")]
+
+
+def test_rows_of_unchanged_keys_are_left_out_before_whole_rows_are_compared(spark):
+    from siteledger.operators.diff import PAIR, differing_keys, with_marked_keys
+
+    # Made-up snapshots: 'b' changes, 'c' goes, 'd' comes, 'e' only repeats.
+    rows = spark.createDataFrame([("old", "a", "1"), ("old", "b", "1"), ("old", "c", None), ("old", "e", "1"), ("new", "a", "1"),
+                                  ("new", "b", None), ("new", "d", "1"), ("new", "e", "1"), ("new", "e", "1")], "snapshot_name string, k string, v string")
+    pair = spark.createDataFrame([("new", "old")], list(PAIR))
+    kept = with_marked_keys(rows, ["k"], differing_keys(rows, pair, ["k"], ["v"]))
+    assert sorted((r.k, r.snapshot_name) for r in kept.collect()) == [("b", "new"), ("b", "old"), ("c", "old"), ("d", "new")]
