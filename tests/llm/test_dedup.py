@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from siteledger.llm import suffix_dedup
+from siteledger.llm import repeats, suffix_dedup
 from siteledger.llm.substring_dedup import remove_repeated_passages
 from siteledger.llm.suffix_dedup import remove_repeated_bytes
 
@@ -71,6 +71,19 @@ def test_widespread_passage_is_dealt_out(spark):
     assert largest < 2 * suffix_dedup.ARRAY_BYTES
 
 
+def test_strings_of_one_piece_do_not_travel(spark):
+    """Only strings that another piece may have are dealt out to suffix arrays."""
+    rng = random.Random(5)
+    line = b"This made-up line stands in two of the pieces of this test."
+    bodies = [f"{rng.getrandbits(2000):0500x}".encode() + (line if i < 2 else b"") for i in range(50)]
+    rows = [(i.to_bytes(16, "big"), i, body) for i, body in enumerate(bodies)]
+    pieces = spark.createDataFrame(rows, "piece binary, doc long, body binary")
+    shared = repeats.shared_anchors(pieces, "body", "bytes", 50, 24)
+    found = suffix_dedup.segments(pieces, 50, suffix_dedup.widespread(pieces, 50), shared).collect()
+    assert {r.doc for r in found} == {0, 1}
+    assert all(any(line[i:i + 50] in r.body for r in found if r.doc == doc) for doc in (0, 1) for i in range(len(line) - 49))
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(none, sketch_bits=16).count() == 0
