@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 from siteledger.functions.keys import UNKNOWN
@@ -109,3 +110,13 @@ def test_record_keys(spark, monkeypatch):
     assert {tuple(columns.index(c) for c in r.columns) for r in found} == want
     assert all(r.size == len(r.columns) for r in found)
     assert [tuple(r) for r in K.record_keys(frame.limit(0), "snapshot", columns).collect()] == [([], 0)]
+
+
+def test_candidate_keys_are_tried_without_sorting(spark):
+    """Records and their texts are compared by numbers, which Spark aggregates without sorting all rows."""
+    rows = spark.createDataFrame([(1, "s", "a", None), (2, "s", None, "a"), (3, "s", "a", "b")], "id long, snapshot string, x string, y string")
+    pairs = K._confused(rows, "snapshot", ["x", "y"], [0b01, 0b10, 0b11])
+    assert {tuple(r) for r in pairs.collect()} == {(1, 3)}
+    tried = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[candidate#\d+, key#", tried)
+    assert not re.search(r"SortAggregate\(key=\[candidate#\d+, key#", tried)
